@@ -297,3 +297,66 @@ def next_free_window(requests: DataFrame, res: DataFrame, mode: str = "endpoint"
         F.date_add("start_date", "first_shift").alias("free_start"),
         F.date_add("end_date", "first_shift").alias("free_end"),
     )
+
+
+# Reference SQL (DuckDB) in the plain form: theta joins and NOT EXISTS over the catalogue.
+def _req_sql() -> str:
+    from innkeep.operators.requests import CLEAN_REQUESTS_SQL, ROOM_REQUESTS_SQL
+
+    return ROOM_REQUESTS_SQL, CLEAN_REQUESTS_SQL
+
+
+_ROOM_REQ, _CLEAN = _req_sql()
+
+CONFLICTS_SQL = f"""
+SELECT q.request_id, s.code, s.check_in, s.check_out
+FROM ({_ROOM_REQ}) q JOIN (SELECT DISTINCT * FROM reservations) s ON s.room_code = q.pref_room
+WHERE s.check_in BETWEEN q.start_date AND q.end_date OR s.check_out BETWEEN q.start_date AND q.end_date
+"""
+
+CONFLICTS_NIGHTS_SQL = f"""
+SELECT q.request_id, s.code, s.check_in, s.check_out
+FROM ({_ROOM_REQ}) q JOIN (SELECT DISTINCT * FROM reservations) s ON s.room_code = q.pref_room
+WHERE s.check_in IS NOT NULL AND s.check_out > s.check_in
+  AND s.check_in <= CASE WHEN q.end_date > q.start_date THEN q.end_date - 1 ELSE q.start_date END
+  AND q.start_date <= s.check_out - 1
+"""
+
+MISSED_CONFLICTS_SQL = f"""
+SELECT q.request_id, s.code, s.check_in, s.check_out
+FROM ({_ROOM_REQ}) q JOIN (SELECT DISTINCT * FROM reservations) s ON s.room_code = q.pref_room
+WHERE s.check_in < q.start_date AND s.check_out > q.end_date
+"""
+
+AVAILABLE_ROOMS_SQL = f"""
+WITH w AS (SELECT DISTINCT start_date, end_date FROM ({_CLEAN}) WHERE reject_reason IS NULL)
+SELECT w.start_date, w.end_date, r.room_code FROM w CROSS JOIN rooms r
+WHERE NOT EXISTS (SELECT 1 FROM reservations s WHERE s.room_code = r.room_code
+  AND (s.check_in BETWEEN w.start_date AND w.end_date OR s.check_out BETWEEN w.start_date AND w.end_date))
+"""
+
+FREE_ROOM_COUNTS_SQL = f"""
+WITH q AS (SELECT * FROM ({_CLEAN}) WHERE reject_reason IS NULL),
+w AS (SELECT DISTINCT start_date, end_date FROM q),
+f AS (SELECT w.start_date, w.end_date, r.room_code, r.bed_type FROM w CROSS JOIN rooms r
+      WHERE NOT EXISTS (SELECT 1 FROM reservations s WHERE s.room_code = r.room_code
+        AND (s.check_in BETWEEN w.start_date AND w.end_date OR s.check_out BETWEEN w.start_date AND w.end_date)))
+SELECT q.request_id,
+       (SELECT count(*) FROM f WHERE f.start_date = q.start_date AND f.end_date = q.end_date) AS n_free,
+       (SELECT count(*) FROM f WHERE f.start_date = q.start_date AND f.end_date = q.end_date AND f.bed_type = q.pref_bed) AS n_free_bed
+FROM q
+"""
+
+NEXT_FREE_WINDOW_SQL = f"""
+WITH q AS ({_ROOM_REQ}),
+p AS (SELECT room_code, check_in AS day FROM reservations WHERE check_in IS NOT NULL
+      UNION SELECT room_code, check_out FROM reservations WHERE check_out IS NOT NULL),
+c AS (SELECT request_id, pref_room, start_date, end_date, 0 AS sh FROM q
+      UNION ALL
+      SELECT q.request_id, q.pref_room, q.start_date, q.end_date, CAST(p.day - q.start_date + 1 AS INTEGER)
+      FROM q JOIN p ON p.room_code = q.pref_room AND p.day >= q.start_date)
+SELECT request_id, pref_room AS room_code, CAST(min(sh) AS INTEGER) AS first_shift,
+       CAST(min(start_date + sh) AS DATE) AS free_start, CAST(min(end_date + sh) AS DATE) AS free_end
+FROM c WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.room_code = c.pref_room AND p.day BETWEEN c.start_date + c.sh AND c.end_date + c.sh)
+GROUP BY request_id, pref_room
+"""

@@ -78,3 +78,22 @@ def approx_stay_quantiles(res: DataFrame, rooms: DataFrame, accuracy: int = QUAN
         F.col("q")[0].cast("int").alias("median_nights"),
         F.col("q")[1].cast("int").alias("p90_nights"),
     )
+
+
+# Reference SQL (DuckDB) of the exact demand counts.
+def _clean_sql() -> str:
+    from innkeep.operators.requests import CLEAN_REQUESTS_SQL
+
+    return CLEAN_REQUESTS_SQL
+
+
+REQUESTS_BY_ROOM_SQL = f"""
+SELECT pref_room AS room_code, count(*) AS n_requests, count(*) FILTER (WHERE reject_reason IS NULL) AS n_valid
+FROM ({_clean_sql()}) WHERE pref_room IN (SELECT room_code FROM rooms)
+GROUP BY pref_room
+"""
+
+TOP_REQUESTED_ROOMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, room_code) AS INTEGER) AS rank, room_code, n_requests
+FROM ({REQUESTS_BY_ROOM_SQL}) ORDER BY rank LIMIT 10
+"""

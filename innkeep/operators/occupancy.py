@@ -172,3 +172,65 @@ def guest_stays(res: DataFrame) -> DataFrame:
             F.sum("rate").cast("decimal(18,2)").alias("total_rate"),
         )
     )
+
+
+# Reference SQL (DuckDB) in the plain form: theta joins and per-night expansion.
+DOUBLE_BOOKINGS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM reservations
+           WHERE room_code IS NOT NULL AND check_in IS NOT NULL AND check_out > check_in)
+SELECT a.room_code, a.code AS code_1, a.check_in AS check_in_1, a.check_out AS check_out_1,
+       b.code AS code_2, b.check_in AS check_in_2, b.check_out AS check_out_2,
+       CAST(least(a.check_out, b.check_out) - greatest(a.check_in, b.check_in) AS INTEGER) AS shared_nights
+FROM s a JOIN s b ON a.room_code = b.room_code AND a.check_in < b.check_out AND b.check_in < a.check_out
+WHERE (a.check_in, a.check_out, a.code) < (b.check_in, b.check_out, b.code)
+   OR ((a.check_in, a.check_out, a.code) = (b.check_in, b.check_out, b.code)
+       AND (a.rate, a.last_name, a.first_name, a.adults, a.kids) < (b.rate, b.last_name, b.first_name, b.adults, b.kids))
+"""
+
+SAME_DAY_TURNOVERS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM reservations WHERE room_code IS NOT NULL)
+SELECT a.room_code, a.check_out AS day, a.code AS code_out, b.code AS code_in
+FROM s a JOIN s b ON a.room_code = b.room_code AND a.check_out = b.check_in
+WHERE (a.code, a.room_code, a.check_in, a.check_out, a.rate, a.last_name, a.first_name, a.adults, a.kids)
+      IS DISTINCT FROM (b.code, b.room_code, b.check_in, b.check_out, b.rate, b.last_name, b.first_name, b.adults, b.kids)
+"""
+
+GUEST_STAYS_SQL = """
+SELECT last_name, first_name, count(*) AS n_stays, CAST(sum(check_out - check_in) AS BIGINT) AS nights,
+       CAST(sum(rate) AS DECIMAL(18,2)) AS total_rate
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE last_name IS NOT NULL AND first_name IS NOT NULL
+GROUP BY last_name, first_name
+"""
+
+NIGHTLY_OCCUPANCY_SQL = """
+WITH nights AS (SELECT CAST(d AS DATE) AS night FROM range(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) t(d)),
+occ AS (
+  SELECT n.night, count(DISTINCT s.room_code) AS occupied_rooms
+  FROM nights n JOIN reservations s ON s.check_in <= n.night AND s.check_out > n.night
+  WHERE s.room_code IN (SELECT room_code FROM rooms)
+  GROUP BY n.night)
+SELECT n.night, coalesce(o.occupied_rooms, 0) AS occupied_rooms,
+       CAST(coalesce(o.occupied_rooms, 0) AS DOUBLE) / (SELECT count(*) FROM rooms) AS occupancy
+FROM nights n LEFT JOIN occ o USING (night)
+"""
+
+ROOM_NIGHTS_BY_MONTH_SQL = """
+WITH s AS (SELECT DISTINCT * FROM reservations WHERE check_out > check_in AND room_code IN (SELECT room_code FROM rooms)),
+n AS (SELECT room_code, CAST(unnest(range(check_in, check_out, INTERVAL 1 DAY)) AS DATE) AS night FROM s),
+a AS (SELECT room_code, year(check_in) AS y, month(check_in) AS m, count(*) AS arrivals FROM s GROUP BY ALL),
+ns AS (SELECT room_code, year(night) AS y, month(night) AS m, count(*) AS nights_sold FROM n GROUP BY ALL)
+SELECT room_code, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
+       coalesce(nights_sold, 0) AS nights_sold, coalesce(arrivals, 0) AS arrivals
+FROM ns FULL JOIN a USING (room_code, y, m)
+"""
+
+OCCUPIED_RUNS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM reservations WHERE check_out > check_in AND room_code IN (SELECT room_code FROM rooms)),
+n AS (SELECT DISTINCT room_code, CAST(unnest(range(check_in, check_out, INTERVAL 1 DAY)) AS DATE) AS night FROM s),
+g AS (SELECT room_code, night, night - CAST(row_number() OVER (PARTITION BY room_code ORDER BY night) AS INTEGER) AS grp FROM n),
+r AS (SELECT room_code, min(night) AS run_start, max(night) + 1 AS run_end FROM g GROUP BY room_code, grp)
+SELECT r.room_code, r.run_start, CAST(r.run_end AS DATE) AS run_end,
+       (SELECT count(*) FROM s WHERE s.room_code = r.room_code AND s.check_in >= r.run_start AND s.check_in < r.run_end) AS n_stays
+FROM r
+"""

@@ -177,3 +177,52 @@ def validation_report(tables: dict[str, DataFrame], rooms: DataFrame) -> DataFra
     domain = check_domain(tables).select("table_name", "rule", F.col("column_name").alias("key"), "n_rows")
     parts.append(domain)
     return reduce(DataFrame.unionByName, [p.select(*shape) for p in parts])
+
+
+# Reference SQL (DuckDB) of the checks over rooms, reservations and legacy_reservations.
+_STAY_TABLES = ("reservations", "legacy_reservations")
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    [f"SELECT 'rooms' AS table_name, '{c}' AS column_name, count(*) AS n_rows FROM rooms WHERE {c} IS NULL HAVING count(*) > 0" for c in ROOM_COLUMNS]
+    + [
+        f"SELECT '{t}', '{c}', count(*) FROM {t} WHERE {c} IS NULL HAVING count(*) > 0"
+        for t in _STAY_TABLES
+        for c in RESERVATION_COLUMNS
+    ]
+)
+
+CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
+    ["SELECT 'rooms' AS table_name, room_code AS key_value, count(*) AS n_rows FROM rooms WHERE room_code IS NOT NULL GROUP BY room_code HAVING count(*) >= 2"]
+    + [f"SELECT '{t}', CAST(code AS VARCHAR), count(*) FROM {t} WHERE code IS NOT NULL GROUP BY code HAVING count(*) >= 2" for t in _STAY_TABLES]
+)
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    ["SELECT 'rooms' AS table_name, 'unique_room_name' AS rule, room_name AS key_value, count(*) AS n_rows FROM rooms WHERE room_name IS NOT NULL GROUP BY room_name HAVING count(*) >= 2"]
+    + [
+        f"SELECT '{t}', 'unique_{d}', room_code || '|' || strftime({d}, '%Y-%m-%d'), count(*) FROM {t} "
+        f"WHERE room_code IS NOT NULL AND {d} IS NOT NULL GROUP BY room_code, {d} HAVING count(*) >= 2"
+        for t in _STAY_TABLES
+        for d in ("check_in", "check_out")
+    ]
+)
+
+CHECK_FOREIGN_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, room_code, count(*) AS n_rows FROM {t} "
+    f"WHERE room_code IS NOT NULL AND room_code NOT IN (SELECT room_code FROM rooms) GROUP BY room_code"
+    for t in _STAY_TABLES
+)
+
+CHECK_DOMAIN_SQL = " UNION ALL ".join(
+    [f"SELECT 'rooms' AS table_name, '{c}' AS column_name, 'too_long' AS rule, count(*) AS n_rows FROM rooms WHERE length({c}) > {w} HAVING count(*) > 0" for c, w in ROOM_TEXT_WIDTHS.items()]
+    + ["SELECT 'rooms', 'base_price', 'out_of_range', count(*) FROM rooms WHERE abs(base_price) > 9999.99 HAVING count(*) > 0"]
+    + [f"SELECT '{t}', '{c}', 'too_long', count(*) FROM {t} WHERE length({c}) > {w} HAVING count(*) > 0" for t in _STAY_TABLES for c, w in STAY_TEXT_WIDTHS.items()]
+    + [f"SELECT '{t}', 'rate', 'out_of_range', count(*) FROM {t} WHERE abs(rate) > 9999.99 HAVING count(*) > 0" for t in _STAY_TABLES]
+)
+
+VALIDATION_REPORT_SQL = f"""
+SELECT table_name, 'not_null' AS rule, column_name AS key, n_rows FROM ({CHECK_NOT_NULL_SQL})
+UNION ALL SELECT table_name, 'primary_key', key_value, n_rows FROM ({CHECK_PRIMARY_KEY_SQL})
+UNION ALL SELECT table_name, rule, key_value, n_rows FROM ({CHECK_UNIQUE_SQL})
+UNION ALL SELECT table_name, 'foreign_key', room_code, n_rows FROM ({CHECK_FOREIGN_KEY_SQL})
+UNION ALL SELECT table_name, rule, column_name, n_rows FROM ({CHECK_DOMAIN_SQL})
+"""

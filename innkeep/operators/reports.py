@@ -123,3 +123,66 @@ def room_report(rooms: DataFrame, res: DataFrame, as_of, how: str = "inner", day
         F.col("stay_duration").desc_nulls_last(),
         F.col("room_code").asc(),
     )
+
+
+# Reference SQL (DuckDB) of the metrics and the report, as of 2025-07-15.
+ROOM_POPULARITY_SQL = """
+SELECT room_code, CAST(round(CAST(sum(check_out - check_in) AS DECIMAL(20,0)) / 180, 2) AS DOUBLE) AS popularity
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE room_code IS NOT NULL AND check_in < DATE '2025-07-15' AND check_out < DATE '2025-07-15'
+GROUP BY room_code
+"""
+
+ROOM_POPULARITY_TRAILING_SQL = """
+SELECT room_code, CAST(round(CAST(sum(check_out - check_in) AS DECIMAL(20,0)) / 180, 2) AS DOUBLE) AS popularity
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE room_code IS NOT NULL AND check_in < DATE '2025-07-15' AND check_out < DATE '2025-07-15'
+  AND DATE '2025-07-15' - check_in <= 180
+GROUP BY room_code
+"""
+
+NEXT_ARRIVAL_SQL = """
+SELECT room_code, CAST(min(check_in - DATE '2025-07-15') AS INTEGER) AS days_until_next_checkin
+FROM reservations WHERE room_code IS NOT NULL AND check_in > DATE '2025-07-16'
+GROUP BY room_code
+"""
+
+LATEST_CHECKOUT_SQL = """
+SELECT room_code, max(check_out) AS latest_checkout
+FROM reservations WHERE room_code IS NOT NULL AND check_out < DATE '2025-07-15'
+GROUP BY room_code
+"""
+
+LAST_STAY_SQL = f"""
+SELECT s.room_code, s.code, s.check_in, s.check_out, CAST(s.check_out - s.check_in AS INTEGER) AS stay_duration
+FROM (SELECT DISTINCT * FROM reservations) s
+JOIN ({LATEST_CHECKOUT_SQL}) l ON l.room_code = s.room_code AND l.latest_checkout = s.check_out
+"""
+
+_METRICS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM reservations),
+pop AS (
+  SELECT room_code, CAST(round(CAST(sum(check_out - check_in) AS DECIMAL(20,0)) / 180, 2) AS DOUBLE) AS popularity
+  FROM s WHERE check_in < DATE '2025-07-15' AND check_out < DATE '2025-07-15' GROUP BY room_code),
+nxt AS (
+  SELECT room_code, CAST(min(check_in - DATE '2025-07-15') AS INTEGER) AS days_until_next_checkin
+  FROM s WHERE check_in > DATE '2025-07-16' GROUP BY room_code),
+lst AS (
+  SELECT room_code, CAST(max(check_out - check_in) AS INTEGER) AS stay_duration FROM s
+  WHERE check_in IS NOT NULL AND (room_code, check_out) IN (
+    SELECT (room_code, max(check_out)) FROM s
+    WHERE check_out < DATE '2025-07-15' AND check_in IS NOT NULL GROUP BY room_code)
+  GROUP BY room_code)
+"""
+
+ROOM_REPORT_SQL = _METRICS_SQL + """
+SELECT r.*, pop.popularity, nxt.days_until_next_checkin, lst.stay_duration
+FROM rooms r JOIN pop USING (room_code) JOIN nxt USING (room_code) JOIN lst USING (room_code)
+ORDER BY popularity DESC, days_until_next_checkin, stay_duration DESC, room_code
+"""
+
+ROOM_REPORT_ALL_ROOMS_SQL = _METRICS_SQL + """
+SELECT r.*, pop.popularity, nxt.days_until_next_checkin, lst.stay_duration
+FROM rooms r LEFT JOIN pop USING (room_code) LEFT JOIN nxt USING (room_code) LEFT JOIN lst USING (room_code)
+ORDER BY popularity DESC NULLS LAST, days_until_next_checkin NULLS LAST, stay_duration DESC NULLS LAST, room_code
+"""

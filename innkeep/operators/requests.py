@@ -81,3 +81,44 @@ def requests_for_rooms(raw: DataFrame, rooms: DataFrame) -> DataFrame:
         "decor",
     )
     return valid_requests(raw).join(cat, "pref_room", "inner")
+
+
+def _strict_date_sql(c: str) -> str:
+    """DuckDB text of the strict ``yyyy-MM-dd`` parse, for the reference SQL below."""
+    y, m, d = (f"TRY_CAST(substr({c}, {a}, {n}) AS INTEGER)" for a, n in ((1, 4), (6, 2), (9, 2)))
+    first = f"make_date({y}, greatest(1, least(12, {m})), 1)"
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 "
+        f"THEN CAST({first} + CAST(least({d}, day(last_day({first}))) - 1 AS INTEGER) AS DATE) END"
+    )
+
+
+def _strict_int_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+
+# Reference SQL (DuckDB) of clean_requests: typed requests, one per request_id, with reasons.
+CLEAN_REQUESTS_SQL = f"""
+SELECT request_id, received_at, first_name, last_name, pref_room, pref_bed, start_date, end_date, adults, kids,
+       CASE WHEN start_date IS NULL THEN 'bad_start_date'
+            WHEN end_date IS NULL THEN 'bad_end_date'
+            WHEN end_date < start_date THEN 'end_before_start'
+            WHEN adults IS NULL THEN 'bad_adults'
+            WHEN kids IS NULL THEN 'bad_kids' END AS reject_reason
+FROM (
+  SELECT request_id, received_at, first_name, last_name, pref_room, pref_bed,
+         {_strict_date_sql('start_date')} AS start_date,
+         {_strict_date_sql('end_date')} AS end_date,
+         {_strict_int_sql('adults')} AS adults,
+         {_strict_int_sql('kids')} AS kids
+  FROM (SELECT DISTINCT ON (request_id) * FROM booking_requests)
+)
+"""
+
+# Valid requests for a catalogue room (exact code), with the room's attributes; used by other reference SQL.
+ROOM_REQUESTS_SQL = f"""
+SELECT c.*, r.room_name, r.beds, r.bed_type, r.max_occ, r.base_price, r.decor
+FROM ({CLEAN_REQUESTS_SQL}) c JOIN rooms r ON r.room_code = c.pref_room
+WHERE c.reject_reason IS NULL
+"""

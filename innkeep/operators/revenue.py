@@ -63,3 +63,29 @@ def revenue_by_room_month(res: DataFrame, rooms: DataFrame) -> DataFrame:
     return per_month.join(rooms.select("room_code"), "room_code", "left_semi").select(
         "room_code", "year", "month", "revenue", "n_stays"
     )
+
+
+# Reference SQL (DuckDB) of the revenue jobs with the default periods.
+PERIOD_REVENUE_SQL = """
+SELECT room_code, CAST(round(sum(rate), 0) AS BIGINT) AS revenue
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE check_out BETWEEN DATE '2025-04-01' AND DATE '2025-09-30' AND room_code IN (SELECT room_code FROM rooms)
+GROUP BY room_code ORDER BY room_code
+"""
+
+REVENUE_REPORT_SQL = "SELECT r.room_code, " + ", ".join(
+    f"CAST(round(sum(s.rate) FILTER (WHERE month(s.check_out) = {m}), 0) AS BIGINT) AS {name}"
+    for m, name in enumerate(MONTH_COLUMNS, 1)
+) + """, CAST(round(sum(s.rate), 0) AS BIGINT) AS total
+FROM rooms r LEFT JOIN (SELECT DISTINCT * FROM reservations) s
+  ON s.room_code = r.room_code AND year(s.check_out) = 2025
+GROUP BY r.room_code ORDER BY r.room_code
+"""
+
+REVENUE_BY_ROOM_MONTH_SQL = """
+SELECT room_code, CAST(year(check_out) AS INTEGER) AS year, CAST(month(check_out) AS INTEGER) AS month,
+       CAST(round(sum(rate), 0) AS BIGINT) AS revenue, count(*) AS n_stays
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE check_out IS NOT NULL AND room_code IN (SELECT room_code FROM rooms)
+GROUP BY ALL
+"""

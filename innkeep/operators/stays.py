@@ -89,3 +89,44 @@ def narrow_stays(res: DataFrame, rooms: DataFrame, day, room_code: str, bed_type
     return _stays_in_catalogue(res.where(F.col("check_out") < d), rooms, "bed_type").select(
         "code", "room_code", "check_in", "check_out", "last_name", "first_name", stage.cast("int").alias("stage")
     )
+
+
+# Reference SQL (DuckDB) of the listings, with the default report parameters.
+DISTINCT_STAYS_SQL = "SELECT DISTINCT * FROM reservations"
+
+COMPLETED_STAYS_SQL = f"""
+SELECT * FROM ({DISTINCT_STAYS_SQL}) WHERE check_in < DATE '2025-07-15' AND check_out < DATE '2025-07-15'
+"""
+
+FUTURE_ARRIVALS_SQL = f"""
+SELECT * FROM ({DISTINCT_STAYS_SQL}) WHERE check_in > DATE '2025-07-16'
+"""
+
+STAYS_WITH_ROOMS_SQL = f"""
+SELECT s.*, r.room_name, r.beds, r.bed_type, r.max_occ, r.base_price, r.decor
+FROM ({DISTINCT_STAYS_SQL}) s JOIN rooms r ON r.room_code = s.room_code
+"""
+
+STAYS_BEFORE_SQL = f"""
+SELECT s.*, r.bed_type FROM ({DISTINCT_STAYS_SQL}) s JOIN rooms r ON r.room_code = s.room_code
+WHERE s.check_out < DATE '2025-07-15'
+ORDER BY s.check_out - DATE '2025-07-15', s.code
+"""
+
+STAYS_IN_ROOM_SQL = f"""
+SELECT s.*, r.room_name, r.bed_type FROM ({DISTINCT_STAYS_SQL}) s JOIN rooms r ON r.room_code = s.room_code
+WHERE lower(s.room_code) = lower('abrer')
+"""
+
+STAYS_BY_BED_SQL = f"""
+SELECT s.*, r.bed_type FROM ({DISTINCT_STAYS_SQL}) s JOIN rooms r ON r.room_code = s.room_code
+WHERE lower(r.bed_type) = lower('king')
+"""
+
+NARROW_STAYS_SQL = f"""
+SELECT s.code, s.room_code, s.check_in, s.check_out, s.last_name, s.first_name,
+       CASE WHEN lower(s.room_code) = lower('abrer') AND lower(r.bed_type) = lower('KING') THEN 3
+            WHEN lower(s.room_code) = lower('abrer') THEN 2 ELSE 1 END AS stage
+FROM ({DISTINCT_STAYS_SQL}) s JOIN rooms r ON r.room_code = s.room_code
+WHERE s.check_out < DATE '2025-07-15'
+"""
