@@ -367,3 +367,18 @@ def book_and_append_job(spark, base, table: str | None = None, batch: str = "bat
     decisions = storage.staged(decide, spark, stage)
     storage.append_new_stays(booking.accepted_as_stays(decisions), table)
     return decisions.select(*booking.BOOKING_COLUMNS)
+
+
+# --- confirmation model ------------------------------------------------------------
+
+
+def confirm_propensity_job(spark, base, target: str | None = None):
+    """Scores for every valid request; the held-out quality is written as ``quality`` under ``target``."""
+    from innkeep.operators.propensity import confirm_propensity
+
+    raw, choices = _t(spark, base, "booking_requests", "booking_choices")
+    scores, quality = confirm_propensity(raw, choices)
+    folder = target or fresh_folder(spark, "confirm-propensity")
+    quality.write.mode("overwrite").json(f"{folder}/quality")
+    scores.write.mode("overwrite").parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
