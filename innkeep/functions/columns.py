@@ -40,6 +40,27 @@ def parse_strict_date(c) -> Column:
     return F.when(valid, F.date_add(first, clamped - 1))
 
 
+def with_strict_date(df, src: str, dst: str):
+    """Add ``dst``: column ``src`` parsed as by ``parse_strict_date``, in staged projections.
+
+    Each stage references the previous one's columns, so the pattern test runs
+    once per row instead of being inlined into every sub-expression.
+    """
+    t = f"__{dst}"
+    s = F.col(f"{t}_s")
+    df = df.withColumn(f"{t}_s", F.when(F.col(src).rlike(STRICT_DATE_PATTERN), F.col(src)))
+    df = (
+        df.withColumn(f"{t}_y", F.substring(s, 1, 4).cast("int"))
+        .withColumn(f"{t}_m", F.substring(s, 6, 2).cast("int"))
+        .withColumn(f"{t}_d", F.substring(s, 9, 2).cast("int"))
+    )
+    y, m, d = F.col(f"{t}_y"), F.col(f"{t}_m"), F.col(f"{t}_d")
+    df = df.withColumn(f"{t}_first", F.when(m.between(1, 12) & d.between(1, 31), F.make_date(y, m, F.lit(1))))
+    first = F.col(f"{t}_first")
+    df = df.withColumn(dst, F.date_add(first, F.least(d, F.dayofmonth(F.last_day(first))) - 1))
+    return df.drop(*[f"{t}_{x}" for x in ("s", "y", "m", "d", "first")])
+
+
 def parse_count(c) -> Column:
     """Parse an optionally signed run of ASCII digits into an int; null if it does not fit."""
     s = _col(c)

@@ -259,7 +259,7 @@ def next_free_window(requests: DataFrame, res: DataFrame, mode: str = "endpoint"
         test_end = F.when(F.col("end_date") > F.col("start_date"), F.date_sub("end_date", 1)).otherwise(F.col("start_date"))
     else:
         test_end = F.col("end_date")
-    todo = requests.select("request_id", "room_code", "start_date", "end_date", test_end.alias("test_end"))
+    todo = cut_lineage(requests.select("request_id", "room_code", "start_date", "end_date", test_end.alias("test_end")))
     found_parts = []
     for a, b in shift_rounds():
         span = todo.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.functions.columns import parse_count, parse_strict_date
+from innkeep.functions.columns import parse_count, with_strict_date
 
 CLEAN_REQUEST_COLUMNS = [
     "request_id",
@@ -29,15 +29,17 @@ CLEAN_REQUEST_COLUMNS = [
 
 def type_requests(raw: DataFrame) -> DataFrame:
     """Parse dates and counts and attach ``reject_reason``; keeps every input row."""
-    typed = raw.select(
+    typed = with_strict_date(raw, "start_date", "start_d")
+    typed = with_strict_date(typed, "end_date", "end_d")
+    typed = typed.select(
         "request_id",
         "received_at",
         "first_name",
         "last_name",
         "pref_room",
         "pref_bed",
-        parse_strict_date("start_date").alias("start_date"),
-        parse_strict_date("end_date").alias("end_date"),
+        F.col("start_d").alias("start_date"),
+        F.col("end_d").alias("end_date"),
         parse_count("adults").alias("adults"),
         parse_count("kids").alias("kids"),
     )
@@ -56,8 +58,11 @@ def clean_requests(raw: DataFrame) -> DataFrame:
 
     Redelivered messages are identical copies, so one row per ``request_id``
     is kept; the de-duplication is a hash aggregate with map-side combining.
+    Rows are typed before they are de-duplicated: a later filter on the
+    reason then stays above the aggregate instead of being pushed into the
+    parsing expressions and evaluated there a second time.
     """
-    return type_requests(raw.dropDuplicates(["request_id"]))
+    return type_requests(raw).dropDuplicates(["request_id"])
 
 
 def valid_requests(raw: DataFrame) -> DataFrame:

@@ -49,10 +49,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and start a new lineage from it.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used between the rounds of iterative jobs, so a lost executor recomputes
-    from the last checkpoint rather than from the first round.
+    from the last written table rather than from the first round.  Writing a
+    table computes the plan once (an RDD checkpoint would compute it a second
+    time to save it), and the read-back gives adaptive execution exact sizes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
