@@ -95,7 +95,7 @@ def room_nights_by_month(res: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def _row_id(prefix: str):
     cols = ["code", "room_code", "check_in", "check_out", "rate", "last_name", "first_name", "adults", "kids"]
-    return F.struct(*[F.col(f"{prefix}{c}") for c in cols])
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in cols])
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -116,7 +116,11 @@ def double_bookings(res: DataFrame) -> DataFrame:
     a = _prefixed(stays, "a_").select("*", F.explode(F.sequence("a_check_in", F.date_sub("a_check_out", 1))).alias("day"))
     b = _prefixed(stays, "b_")
     met = a.join(b, (a.a_room_code == b.b_room_code) & (a.day == b.b_check_in), "inner").where(_row_id("a_") != _row_id("b_"))
-    a_first = F.struct("a_check_in", "a_check_out", "a_code") <= F.struct("b_check_in", "b_check_out", "b_code")
+    # Order each pair by (check_in, check_out, code), then by the whole row, so
+    # a pair found from both sides is written the same way and kept once.
+    key_a = F.struct("a_check_in", "a_check_out", "a_code")
+    key_b = F.struct("b_check_in", "b_check_out", "b_code")
+    a_first = (key_a < key_b) | ((key_a == key_b) & (F.to_json(_row_id("a_")) < F.to_json(_row_id("b_"))))
     pick = lambda x, y: F.when(a_first, F.col(x)).otherwise(F.col(y))
     out = met.select(
         F.col("a_room_code").alias("room_code"),
@@ -183,8 +187,7 @@ SELECT a.room_code, a.code AS code_1, a.check_in AS check_in_1, a.check_out AS c
        CAST(least(a.check_out, b.check_out) - greatest(a.check_in, b.check_in) AS INTEGER) AS shared_nights
 FROM s a JOIN s b ON a.room_code = b.room_code AND a.check_in < b.check_out AND b.check_in < a.check_out
 WHERE (a.check_in, a.check_out, a.code) < (b.check_in, b.check_out, b.code)
-   OR ((a.check_in, a.check_out, a.code) = (b.check_in, b.check_out, b.code)
-       AND (a.rate, a.last_name, a.first_name, a.adults, a.kids) < (b.rate, b.last_name, b.first_name, b.adults, b.kids))
+   OR ((a.check_in, a.check_out, a.code) = (b.check_in, b.check_out, b.code) AND CAST(a AS VARCHAR) < CAST(b AS VARCHAR))
 """
 
 SAME_DAY_TURNOVERS_SQL = """
