@@ -19,11 +19,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_strict_date(c) -> Column:
+def parse_strict_date(c, clamp: bool = True) -> Column:
     """Parse ``yyyy-MM-dd`` text into a date, or null.
 
-    Month must be 1-12 and day 1-31; a day past the end of its month becomes
-    the month's last day, so ``2025-02-30`` reads as ``2025-02-28``.
+    Month must be 1-12 and day 1-31.  With ``clamp`` a day past the end of
+    its month becomes the month's last day, so ``2025-02-30`` reads as
+    ``2025-02-28`` (how typed booking requests are read); without it such a
+    day is not a real date and gives null (how search criteria are read).
     """
     s = _col(c)
     shaped = s.rlike(STRICT_DATE_PATTERN)
@@ -36,8 +38,10 @@ def parse_strict_date(c) -> Column:
         F.when(valid, month).otherwise(F.lit(1)),
         F.lit(1),
     )
-    clamped = F.least(day, F.dayofmonth(F.last_day(first)))
-    return F.when(valid, F.date_add(first, clamped - 1))
+    month_end = F.dayofmonth(F.last_day(first))
+    if not clamp:
+        return F.when(valid & (day <= month_end), F.date_add(first, day - 1))
+    return F.when(valid, F.date_add(first, F.least(day, month_end) - 1))
 
 
 def with_strict_date(df, src: str, dst: str):

@@ -88,13 +88,14 @@ def requests_for_rooms(raw: DataFrame, rooms: DataFrame) -> DataFrame:
     return valid_requests(raw).join(cat, "pref_room", "inner")
 
 
-def _strict_date_sql(c: str) -> str:
+def _strict_date_sql(c: str, clamp: bool = True) -> str:
     """DuckDB text of the strict ``yyyy-MM-dd`` parse, for the reference SQL below."""
     y, m, d = (f"TRY_CAST(substr({c}, {a}, {n}) AS INTEGER)" for a, n in ((1, 4), (6, 2), (9, 2)))
     first = f"make_date({y}, greatest(1, least(12, {m})), 1)"
+    real = "" if clamp else f"AND {d} <= day(last_day({first})) "
     return (
         f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-        f"AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 "
+        f"AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 {real}"
         f"THEN CAST({first} + CAST(least({d}, day(last_day({first}))) - 1 AS INTEGER) AS DATE) END"
     )
 
