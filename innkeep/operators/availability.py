@@ -203,33 +203,22 @@ def missed_conflicts(requests: DataFrame, res: DataFrame) -> DataFrame:
 def free_room_counts(requests: DataFrame, rooms: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
     """Per request: free catalogue rooms for its window, in all and with its wanted bed type.
 
-    Blocked rooms are counted once per distinct window (not per request) and
-    subtracted from the catalogue counts; requests then pick their window's
+    Free rooms are found once per distinct window (as in ``available_rooms``)
+    and counted per window and bed type; requests then pick their window's
     counts with equi-joins.  ``requests`` holds ``request_id, start_date,
     end_date, pref_bed``.
     """
-    cat = rooms.select("room_code", "bed_type")
     windows = requests.select("start_date", "end_date").distinct()
-    blocked = blocked_windows(windows, res.join(cat.select("room_code"), "room_code", "left_semi"), mode)
-    per_bed = blocked.join(cat, "room_code", "inner").groupBy("start_date", "end_date", "bed_type").agg(
-        F.count(F.lit(1)).alias("n_blocked")
-    )
-    per_window = per_bed.groupBy("start_date", "end_date").agg(F.sum("n_blocked").alias("n_blocked_all"))
-    bed_sizes = cat.groupBy("bed_type").agg(F.count(F.lit(1)).alias("n_rooms_bed"))
-    n_rooms = rooms.count()
-    out = (
-        requests.join(per_window, ["start_date", "end_date"], "left")
-        .join(bed_sizes.withColumnRenamed("bed_type", "pref_bed"), "pref_bed", "left")
-        .join(
-            per_bed.withColumnRenamed("bed_type", "pref_bed").withColumnRenamed("n_blocked", "n_blocked_bed"),
-            ["start_date", "end_date", "pref_bed"],
-            "left",
-        )
+    free = available_rooms(windows, rooms, res, mode).join(rooms.select("room_code", "bed_type"), "room_code", "inner")
+    per_bed = free.groupBy("start_date", "end_date", "bed_type").agg(F.count(F.lit(1)).alias("n_free_bed"))
+    per_window = per_bed.groupBy("start_date", "end_date").agg(F.sum("n_free_bed").alias("n_free"))
+    out = requests.join(per_window, ["start_date", "end_date"], "left").join(
+        per_bed.withColumnRenamed("bed_type", "pref_bed"), ["start_date", "end_date", "pref_bed"], "left"
     )
     return out.select(
         "request_id",
-        (F.lit(n_rooms) - F.coalesce("n_blocked_all", F.lit(0))).cast("bigint").alias("n_free"),
-        (F.coalesce("n_rooms_bed", F.lit(0)) - F.coalesce("n_blocked_bed", F.lit(0))).cast("bigint").alias("n_free_bed"),
+        F.coalesce("n_free", F.lit(0)).cast("bigint").alias("n_free"),
+        F.coalesce("n_free_bed", F.lit(0)).cast("bigint").alias("n_free_bed"),
     )
 
 
@@ -299,7 +288,7 @@ def next_free_window(requests: DataFrame, res: DataFrame, mode: str = "endpoint"
     )
 
 
-# Reference SQL (DuckDB) in the plain form: theta joins and NOT EXISTS over the catalogue.
+# Check SQL (DuckDB) in the plain form: theta joins and NOT EXISTS over the catalogue.
 def _req_sql() -> str:
     from innkeep.operators.requests import CLEAN_REQUESTS_SQL, ROOM_REQUESTS_SQL
 

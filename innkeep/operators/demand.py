@@ -80,7 +80,7 @@ def approx_stay_quantiles(res: DataFrame, rooms: DataFrame, accuracy: int = QUAN
     )
 
 
-# Reference SQL (DuckDB) of the exact demand counts.
+# Check SQL (DuckDB) of the exact demand counts.
 def _clean_sql() -> str:
     from innkeep.operators.requests import CLEAN_REQUESTS_SQL
 

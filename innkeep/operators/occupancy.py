@@ -178,7 +178,7 @@ def guest_stays(res: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) in the plain form: theta joins and per-night expansion.
+# Check SQL (DuckDB) in the plain form: theta joins and per-night expansion.
 DOUBLE_BOOKINGS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM reservations
            WHERE room_code IS NOT NULL AND check_in IS NOT NULL AND check_out > check_in)

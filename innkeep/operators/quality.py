@@ -179,7 +179,7 @@ def validation_report(tables: dict[str, DataFrame], rooms: DataFrame) -> DataFra
     return reduce(DataFrame.unionByName, [p.select(*shape) for p in parts])
 
 
-# Reference SQL (DuckDB) of the checks over rooms, reservations and legacy_reservations.
+# Check SQL (DuckDB) of the checks over rooms, reservations and legacy_reservations.
 _STAY_TABLES = ("reservations", "legacy_reservations")
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(

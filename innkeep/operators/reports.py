@@ -125,7 +125,7 @@ def room_report(rooms: DataFrame, res: DataFrame, as_of, how: str = "inner", day
     )
 
 
-# Reference SQL (DuckDB) of the metrics and the report, as of 2025-07-15.
+# Check SQL (DuckDB) of the metrics and the report, as of 2025-07-15.
 ROOM_POPULARITY_SQL = """
 SELECT room_code, CAST(round(CAST(sum(check_out - check_in) AS DECIMAL(20,0)) / 180, 2) AS DOUBLE) AS popularity
 FROM (SELECT DISTINCT * FROM reservations)

@@ -89,7 +89,7 @@ def requests_for_rooms(raw: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def _strict_date_sql(c: str, clamp: bool = True) -> str:
-    """DuckDB text of the strict ``yyyy-MM-dd`` parse, for the reference SQL below."""
+    """DuckDB text of the strict ``yyyy-MM-dd`` parse, for the check SQL below."""
     y, m, d = (f"TRY_CAST(substr({c}, {a}, {n}) AS INTEGER)" for a, n in ((1, 4), (6, 2), (9, 2)))
     first = f"make_date({y}, greatest(1, least(12, {m})), 1)"
     real = "" if clamp else f"AND {d} <= day(last_day({first})) "
@@ -104,7 +104,7 @@ def _strict_int_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
 
 
-# Reference SQL (DuckDB) of clean_requests: typed requests, one per request_id, with reasons.
+# Check SQL (DuckDB) of clean_requests: typed requests, one per request_id, with reasons.
 CLEAN_REQUESTS_SQL = f"""
 SELECT request_id, received_at, first_name, last_name, pref_room, pref_bed, start_date, end_date, adults, kids,
        CASE WHEN start_date IS NULL THEN 'bad_start_date'
@@ -122,7 +122,7 @@ FROM (
 )
 """
 
-# Valid requests for a catalogue room (exact code), with the room's attributes; used by other reference SQL.
+# Valid requests for a catalogue room (exact code), with the room's attributes; used by other check SQL.
 ROOM_REQUESTS_SQL = f"""
 SELECT c.*, r.room_name, r.beds, r.bed_type, r.max_occ, r.base_price, r.decor
 FROM ({CLEAN_REQUESTS_SQL}) c JOIN rooms r ON r.room_code = c.pref_room

@@ -65,7 +65,7 @@ def revenue_by_room_month(res: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the revenue jobs with the default periods.
+# Check SQL (DuckDB) of the revenue jobs with the default periods.
 PERIOD_REVENUE_SQL = """
 SELECT room_code, CAST(round(sum(rate), 0) AS BIGINT) AS revenue
 FROM (SELECT DISTINCT * FROM reservations)

@@ -91,7 +91,7 @@ def narrow_stays(res: DataFrame, rooms: DataFrame, day, room_code: str, bed_type
     )
 
 
-# Reference SQL (DuckDB) of the listings, with the default report parameters.
+# Check SQL (DuckDB) of the listings, with the default report parameters.
 DISTINCT_STAYS_SQL = "SELECT DISTINCT * FROM reservations"
 
 COMPLETED_STAYS_SQL = f"""

@@ -196,7 +196,7 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
     return spark.read.parquet(f"{out}/decisions").select(*booking.BOOKING_COLUMNS)
 
 
-# Reference SQL (DuckDB) of the final state of the hourly counts, after the whole table has arrived.
+# Check SQL (DuckDB) of the final state of the hourly counts, after the whole table has arrived.
 REQUEST_COUNTS_SQL = """
 SELECT pref_room, date_trunc('hour', received_at) AS hour, count(DISTINCT request_id) AS n_requests
 FROM booking_requests GROUP BY ALL

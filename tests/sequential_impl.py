@@ -1,4 +1,4 @@
-"""Plain sequential Python versions of the booking jobs, used as brute-force references in tests."""
+"""Plain sequential Python versions of the booking jobs, used as brute-force checks in tests."""
 
 from __future__ import annotations
 

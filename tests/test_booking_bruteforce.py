@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innkeep.operators import booking, suggest
 from innkeep.operators.requests import requests_for_rooms, valid_requests
 from innkeep.sources.tables import load_table
-from tests import reference_impl as ref
+from tests import sequential_impl as ref
 
 SAMPLES = ["sf0.001", "odd"]
 
