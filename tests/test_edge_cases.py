@@ -154,3 +154,14 @@ def test_seed_moves_dates_and_skips_stored_codes(spark):
     assert got == [(1, D(2020, 2, 29), D(2020, 3, 1))]
     once = storage.seed_reservations(legacy, stored.unionByName(storage.seed_reservations(legacy, stored)))
     assert once.count() == 0
+
+
+def test_rank_within_spreads_a_dominant_group(spark):
+    from innkeep.operators.ranking import rank_within
+
+    rows = [("big", f"r{i:05d}") for i in range(3000)] + [("small", f"s{i:03d}") for i in range(7)] + [("mid", f"m{i:03d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, k string")
+    got = {(r.g, r.k): r.pos for r in rank_within(df, "g", "k", partitions=8).collect()}
+    for g in ("big", "small", "mid"):
+        keys = sorted(k for gg, k in rows if gg == g)
+        assert [got[(g, k)] for k in keys] == list(range(1, len(keys) + 1))
