@@ -89,3 +89,43 @@ def admit(bookings, stays, mode="endpoint"):
         if ok:
             taken[b["room_code"]] |= _keys(b["start_date"], b["end_date"], mode, "emit")
     return out
+
+
+def price(base, start, end):
+    """Exact total with the departure day billed, weekends at 1.1, plus 18 percent, rounded half-up."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    days, d, sub = 0, start, Decimal(0)
+    while d <= end:
+        sub += base * (Decimal("1.1") if d.weekday() >= 5 else 1)
+        days += 1
+        d += ONE
+    return (sub * Decimal("1.18")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def book(chosen, stays, top_code):
+    """request_id -> (status, reason, code, rate) judging chosen offers in request order."""
+    from decimal import Decimal
+
+    taken = defaultdict(set)
+    for s in stays:
+        if s["room_code"] is not None:
+            taken[s["room_code"]] |= _keys(s["check_in"], s["check_out"], "endpoint", "emit")
+    out, code = {}, top_code
+    for c in sorted(chosen, key=lambda c: c["request_id"]):
+        rate = None if c["base_price"] is None else price(c["base_price"], c["start_date"], c["end_date"])
+        if rate is None:
+            reason = "no_price"
+        elif rate > Decimal("9999.99"):
+            reason = "too_large"
+        elif _keys(c["start_date"], c["end_date"], "endpoint", "probe") & taken[c["room_code"]]:
+            reason = "clash"
+        else:
+            reason = None
+        if reason is None:
+            code += 1
+            taken[c["room_code"]] |= _keys(c["start_date"], c["end_date"], "endpoint", "emit")
+            out[c["request_id"]] = ("accepted", None, code, rate)
+        else:
+            out[c["request_id"]] = ("rejected", reason, None, rate)
+    return out
