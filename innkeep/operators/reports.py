@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from innkeep.operators.stays import ROOM_ATTRIBUTES, as_date, distinct_stays
 
 POPULARITY_DAYS = 180
+# Radix for packing a day number and a night count into one long.
+_PACK = 1 << 24
 
 
 def _nights():
@@ -83,7 +85,11 @@ def room_metrics(res: DataFrame, as_of, days: int = POPULARITY_DAYS) -> DataFram
     completed = (F.col("check_in") < d) & (F.col("check_out") < d)
     upcoming = F.col("check_in") > F.date_add(d, 1)
     departed = (F.col("check_out") < d) & F.col("check_in").isNotNull()
-    latest = F.max(F.when(departed, F.struct(F.col("check_out"), _nights().alias("nights"))))
+    # The latest departure and, on a tie, the longest stay, packed into one
+    # long (departure day number, then nights) so the aggregate stays a hash
+    # aggregate: max over the packed value picks both at once.
+    packed = F.unix_date("check_out").cast("long") * _PACK + (_nights() + _PACK // 2)
+    latest = F.max(F.when(departed, packed))
     return (
         distinct_stays(res)
         .where(F.col("room_code").isNotNull())
@@ -91,7 +97,7 @@ def room_metrics(res: DataFrame, as_of, days: int = POPULARITY_DAYS) -> DataFram
         .agg(
             _popularity(F.sum(F.when(completed, _nights())), days).alias("popularity"),
             F.min(F.when(upcoming, F.datediff("check_in", d))).cast("int").alias("days_until_next_checkin"),
-            latest["nights"].cast("int").alias("stay_duration"),
+            (F.pmod(latest, F.lit(_PACK)) - _PACK // 2).cast("int").alias("stay_duration"),
         )
     )
 
