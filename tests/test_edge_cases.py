@@ -165,3 +165,15 @@ def test_rank_within_spreads_a_dominant_group(spark):
     for g in ("big", "small", "mid"):
         keys = sorted(k for gg, k in rows if gg == g)
         assert [got[(g, k)] for k in keys] == list(range(1, len(keys) + 1))
+
+
+def test_seed_rooms_by_position_and_price_parameters(spark):
+    src = spark.createDataFrame([("AOB", "Room AOB", 1, "Queen", 2, Decimal("100.00"), "modern"), ("CAS", "Room CAS", 1, "King", 2, Decimal("90.00"), "modern")],
+                                "RoomCode string, RoomName string, Beds int, bedType string, maxOcc int, basePrice decimal(6,2), decor string")
+    existing = _rooms(spark, [("AOB", "Queen")])
+    assert [r.room_code for r in storage.seed_rooms(src, existing).collect()] == ["CAS"]
+    df = spark.createDataFrame([(1, D(2018, 8, 10), D(2018, 8, 12), Decimal("100.00"))], "request_id long, start_date date, end_date date, base_price decimal(6,2)")
+    r = pricing.price_stays(df, weekend_extra="0.5", tax="1.00").first()
+    assert (r.subtotal, r.total) == (Decimal("400.000"), Decimal("400.00"))
+    flagged = pricing.flag_occupancy(spark.createDataFrame([(2, 1, 2), (2, 0, 2)], "adults int, kids int, max_occ int"))
+    assert [r.over_capacity for r in flagged.collect()] == [True, False]
