@@ -24,12 +24,13 @@ def _load(spark, data_dir, sample):
 
 @pytest.mark.parametrize("sample", SAMPLES)
 @pytest.mark.parametrize("mode", ["endpoint", "nights"])
-def test_admission_matches_sequential(spark, data_dir, sample, mode):
+@pytest.mark.parametrize("finish_limit", [0, 200, booking.FINISH_LIMIT])
+def test_admission_matches_sequential(spark, data_dir, sample, mode, finish_limit):
     raw, rooms, res = _load(spark, data_dir, sample)
     wanted = requests_for_rooms(raw, rooms).select(
         "request_id", F.col("pref_room").alias("room_code"), "start_date", "end_date"
     )
-    got = {r["request_id"]: r["accepted"] for r in booking.admit_in_order(wanted, res, mode).collect()}
+    got = {r["request_id"]: r["accepted"] for r in booking.admit_in_order(wanted, res, mode, finish_limit).collect()}
     want = ref.admit(_rows(wanted), _rows(res), mode)
     assert got == want
 
