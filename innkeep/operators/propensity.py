@@ -89,7 +89,7 @@ def confirm_propensity(raw_requests: DataFrame, choices: DataFrame, seed: int =
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxDepth=5, maxIter=40, stepSize=0.1, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxDepth=5, maxIter=20, stepSize=0.1, seed=seed),
         ]
     ).fit(train)
     scored = model.transform(data).withColumn("p_confirm", vector_to_array("probability")[1])

@@ -177,3 +177,11 @@ def test_seed_rooms_by_position_and_price_parameters(spark):
     assert (r.subtotal, r.total) == (Decimal("400.000"), Decimal("400.00"))
     flagged = pricing.flag_occupancy(spark.createDataFrame([(2, 1, 2), (2, 0, 2)], "adults int, kids int, max_occ int"))
     assert [r.over_capacity for r in flagged.collect()] == [True, False]
+
+
+def test_catalog_tables_are_created_once(spark):
+    storage.ensure_catalog_tables(spark, "innkeep_test_db")
+    storage.ensure_catalog_tables(spark, "innkeep_test_db")
+    cols = [f.name for f in spark.table("innkeep_test_db.reservations").schema.fields]
+    assert cols == [f.name for f in RESERVATIONS_SCHEMA.fields]
+    assert spark.table("innkeep_test_db.rooms").count() == 0
