@@ -185,3 +185,16 @@ def test_catalog_tables_are_created_once(spark):
     cols = [f.name for f in spark.table("innkeep_test_db.reservations").schema.fields]
     assert cols == [f.name for f in RESERVATIONS_SCHEMA.fields]
     assert spark.table("innkeep_test_db.rooms").count() == 0
+
+
+def test_suggestions_with_an_empty_catalogue_or_no_shift(spark):
+    from innkeep.operators import suggest
+
+    reqs = spark.createDataFrame([(1, D(2018, 8, 1), D(2018, 8, 3), "AOB", "King")], "request_id long, start_date date, end_date date, pref_room string, pref_bed string")
+    stays = _stays(spark, [(1, "AOB", D(2018, 8, 1), D(2018, 8, 2), "1.00")])
+    empty = spark.createDataFrame([], ROOMS_SCHEMA)
+    out = suggest.suggest_rooms(reqs, empty, stays)
+    assert out.count() == 0 and out.columns == suggest.OFFER_COLUMNS
+    assert suggest.suggest_rooms(reqs, _rooms(spark, [("AOB", "King")]), stays, max_shift=-1).count() == 0
+    one = suggest.suggest_rooms(reqs, _rooms(spark, [("AOB", "King")]), stays)
+    assert [(r.option_no, r.shift) for r in one.orderBy("option_no").collect()] == [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]
