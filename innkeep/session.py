@@ -17,10 +17,6 @@ def build_session(master: str | None = None, app_name: str = "innkeep", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Shuffle partitions are sized at run time to about this much data each,
-        # and scans split files into pieces of the same size.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -98,3 +98,33 @@ def test_booking_batch_appends_once(spark, data_dir, tmp_path):
     codes = sorted(r.code for r in first.where("status = 'accepted'").collect())
     top = load_table(spark, base, "reservations").agg({"code": "max"}).first()[0]
     assert codes == list(range(top + 1, top + 1 + accepted))
+
+
+def test_watermark_counts_drop_messages_later_than_the_bound(spark, tmp_path):
+    import datetime as dt
+
+    from innkeep.sources.tables import BOOKING_REQUESTS_SCHEMA
+
+    # Made-up requests: three micro-batches, the last one holding a message far behind the watermark.
+    def row(rid, hour, room):
+        return (rid, dt.datetime(2025, 1, 1, hour, 5), "A", "B", room, "King", "2025-02-01", "2025-02-03", "0", "2")
+
+    batches = [
+        [row(1, 1, "AOB"), row(2, 1, "AOB"), row(3, 2, "CAS")],
+        [row(4, 9, "AOB"), row(2, 1, "AOB")],  # a redelivery of request 2
+        [row(5, 1, "AOB"), row(6, 20, "CAS")],  # request 5 arrives far too late
+    ]
+    base = tmp_path / "src"
+    folder = base / "booking_requests.parquet"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, BOOKING_REQUESTS_SCHEMA).coalesce(1).write.parquet(str(folder / f"b{i}"))
+    # One file per micro-batch, in order.
+    files = sorted(p for p in folder.rglob("*.parquet"))
+    flat = tmp_path / "flat" / "booking_requests.parquet"
+    flat.mkdir(parents=True)
+    for i, f in enumerate(files):
+        (flat / f"part-{i:03d}.parquet").write_bytes(f.read_bytes())
+    out = streams.stream_request_counts_watermark(spark, str(tmp_path / "flat"), str(tmp_path / "wm"), lateness="3 hours", max_files_per_trigger=1)
+    got = sorted((r.pref_room, r.hour.hour, r.n_requests) for r in out.collect())
+    assert ("AOB", 1, 2) in got and ("CAS", 2, 1) in got
+    assert all(n <= 2 for _, h, n in got if h == 1)
