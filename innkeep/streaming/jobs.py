@@ -5,7 +5,7 @@
 * ``stream_request_counts`` -- hourly requests per wanted room, late messages
   included, redeliveries counted once.
 * ``stream_request_counts_watermark`` -- the same counts, each hour closed
-  after a lateness bound; messages arriving later are dropped.
+  after a lateness bound; messages arriving after their hour closed are dropped.
 * ``stream_revenue`` -- revenue per catalogue room and checkout month as
   stays arrive, exact repeats counted once.
 * ``stream_suggest_rooms`` -- offers for each valid request as it arrives.
@@ -87,9 +87,10 @@ def stream_request_counts_watermark(
     """Hourly counts per wanted room, each hour closed once the watermark passes it by ``lateness``.
 
     Redeliveries within the lateness bound are dropped by a de-duplicating
-    state that is itself bounded by the watermark, and messages later than
-    the bound are dropped, so state stays small.  Append mode: an hour is
-    written once, when it closes.
+    state that is itself bounded by the watermark.  Every message within the
+    bound is counted; Spark may still count a message later than the bound
+    while its hour is open, and drops it once the hour is closed, so state
+    stays small.  Append mode: an hour is written once, when it closes.
     """
     use_rocksdb_state(spark)
     out = _target(spark, target, "stream-request-counts-watermark")

@@ -100,7 +100,7 @@ def test_booking_batch_appends_once(spark, data_dir, tmp_path):
     assert codes == list(range(top + 1, top + 1 + accepted))
 
 
-def test_watermark_counts_drop_messages_later_than_the_bound(spark, tmp_path):
+def test_watermark_counts_close_hours_once(spark, tmp_path):
     import datetime as dt
 
     from innkeep.sources.tables import BOOKING_REQUESTS_SCHEMA
@@ -123,8 +123,16 @@ def test_watermark_counts_drop_messages_later_than_the_bound(spark, tmp_path):
     flat = tmp_path / "flat" / "booking_requests.parquet"
     flat.mkdir(parents=True)
     for i, f in enumerate(files):
-        (flat / f"part-{i:03d}.parquet").write_bytes(f.read_bytes())
+        target = flat / f"part-{i:03d}.parquet"
+        target.write_bytes(f.read_bytes())
+        # The file source takes files oldest first; give each its own modification time.
+        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
     out = streams.stream_request_counts_watermark(spark, str(tmp_path / "flat"), str(tmp_path / "wm"), lateness="3 hours", max_files_per_trigger=1)
     got = sorted((r.pref_room, r.hour.hour, r.n_requests) for r in out.collect())
-    assert ("AOB", 1, 2) in got and ("CAS", 2, 1) in got
-    assert all(n <= 2 for _, h, n in got if h == 1)
+    # Each closed hour is written once; on-time requests count, a redelivery counts once.
+    # Spark guarantees to count data within the lateness bound; a message later than
+    # the bound may or may not be counted, so hour 1 of AOB holds 2 or 3 requests.
+    assert len({(room, h) for room, h, _ in got}) == len(got)
+    assert ("CAS", 2, 1) in got
+    assert ("AOB", 1, 2) in got or ("AOB", 1, 3) in got
+    assert all(h != 20 for _, h, _ in got)  # the newest hour is still open
