@@ -1,4 +1,7 @@
-"""Hand-built rows with known answers, including malformed input."""
+"""Hand-built rows with known answers, including malformed input.
+
+All guests, rooms, stays and answers here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
