@@ -19,10 +19,12 @@ to the days they cover, and blocking becomes an equi-join on the day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.operators.requests import CLEAN_REQUESTS_SQL, ROOM_REQUESTS_SQL
 from innkeep.operators.stays import distinct_stays
+from innkeep.session import cut_lineage
 
 MODES = ("endpoint", "nights")
 
@@ -123,8 +125,6 @@ def available_rooms(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode:
 
 
 def _by_room():
-    from pyspark.sql import Window
-
     return Window.partitionBy("room_code").orderBy("day")
 
 
@@ -241,8 +241,6 @@ def next_free_window(requests: DataFrame, res: DataFrame, mode: str = "endpoint"
     range leave the search; the rest move on to the next range.  A shift
     always exists once the window passes the last stored date.
     """
-    from innkeep.session import cut_lineage
-
     block = stay_block_days(res, mode)
     if mode == "nights":
         test_end = F.when(F.col("end_date") > F.col("start_date"), F.date_sub("end_date", 1)).otherwise(F.col("start_date"))
@@ -289,13 +287,7 @@ def next_free_window(requests: DataFrame, res: DataFrame, mode: str = "endpoint"
 
 
 # Check SQL (DuckDB) in the plain form: theta joins and NOT EXISTS over the catalogue.
-def _req_sql() -> str:
-    from innkeep.operators.requests import CLEAN_REQUESTS_SQL, ROOM_REQUESTS_SQL
-
-    return ROOM_REQUESTS_SQL, CLEAN_REQUESTS_SQL
-
-
-_ROOM_REQ, _CLEAN = _req_sql()
+_ROOM_REQ, _CLEAN = ROOM_REQUESTS_SQL, CLEAN_REQUESTS_SQL
 
 CONFLICTS_SQL = f"""
 SELECT q.request_id, s.code, s.check_in, s.check_out

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.operators.requests import clean_requests
+from innkeep.operators.requests import CLEAN_REQUESTS_SQL, clean_requests
 from innkeep.operators.stays import distinct_stays
 
 # Relative standard deviation of the distinct-guest sketch; estimates stay
@@ -81,15 +81,9 @@ def approx_stay_quantiles(res: DataFrame, rooms: DataFrame, accuracy: int = QUAN
 
 
 # Check SQL (DuckDB) of the exact demand counts.
-def _clean_sql() -> str:
-    from innkeep.operators.requests import CLEAN_REQUESTS_SQL
-
-    return CLEAN_REQUESTS_SQL
-
-
 REQUESTS_BY_ROOM_SQL = f"""
 SELECT pref_room AS room_code, count(*) AS n_requests, count(*) FILTER (WHERE reject_reason IS NULL) AS n_valid
-FROM ({_clean_sql()}) WHERE pref_room IN (SELECT room_code FROM rooms)
+FROM ({CLEAN_REQUESTS_SQL}) WHERE pref_room IN (SELECT room_code FROM rooms)
 GROUP BY pref_room
 """
 
