@@ -65,6 +65,30 @@ def revenue_by_room_month(res: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+def average_nightly_rate(res: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per catalogue room and checkout month: amount charged per night sold.
+
+    Revenue reports book a stay's whole amount in its departure month, which
+    mixes price with length of stay.  This divides the month's summed rates
+    by the nights of the same stays (distinct stays with a rate and
+    ``check_out`` after ``check_in``), to 2 places half-up.
+    """
+    stays = distinct_stays(res.where(F.col("rate").isNotNull() & (F.col("check_out") > F.col("check_in"))))
+    per_month = stays.groupBy("room_code", F.year("check_out").alias("year"), F.month("check_out").alias("month")).agg(
+        F.sum("rate").alias("amount"),
+        F.sum(F.datediff("check_out", "check_in")).alias("nights"),
+        F.count(F.lit(1)).alias("n_stays"),
+    )
+    return per_month.join(rooms.select("room_code"), "room_code", "left_semi").select(
+        "room_code",
+        "year",
+        "month",
+        F.col("n_stays").cast("bigint"),
+        F.col("nights").cast("bigint"),
+        F.round(F.col("amount") / F.col("nights").cast("decimal(20,0)"), 2).cast("decimal(12,2)").alias("rate_per_night"),
+    )
+
+
 # Check SQL (DuckDB) of the revenue jobs with the default periods.
 PERIOD_REVENUE_SQL = """
 SELECT room_code, CAST(round(sum(rate), 0) AS BIGINT) AS revenue
@@ -89,3 +113,17 @@ FROM (SELECT DISTINCT * FROM reservations)
 WHERE check_out IS NOT NULL AND room_code IN (SELECT room_code FROM rooms)
 GROUP BY ALL
 """
+
+# In whole cents, as DuckDB divides decimals in floating point: round half away from zero.
+AVERAGE_NIGHTLY_RATE_SQL = """
+SELECT room_code, year, month, n_stays, nights,
+       CAST(CAST(sign(c) * ((2 * abs(c) + nights) // (2 * nights)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS rate_per_night
+FROM (
+  SELECT room_code, CAST(year(check_out) AS INTEGER) AS year, CAST(month(check_out) AS INTEGER) AS month,
+         count(*) AS n_stays, CAST(sum(check_out - check_in) AS BIGINT) AS nights,
+         CAST(sum(rate) * 100 AS BIGINT) AS c
+  FROM (SELECT DISTINCT * FROM reservations)
+  WHERE rate IS NOT NULL AND check_out > check_in AND room_code IN (SELECT room_code FROM rooms)
+  GROUP BY ALL
+)
+"""

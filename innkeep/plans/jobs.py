@@ -245,6 +245,10 @@ def revenue_by_room_month_job(spark, base):
     return revenue.revenue_by_room_month(*_t(spark, base, "reservations", "rooms"))
 
 
+def average_nightly_rate_job(spark, base):
+    return revenue.average_nightly_rate(*_t(spark, base, "reservations", "rooms"))
+
+
 # --- search ------------------------------------------------------------------
 
 
