@@ -47,11 +47,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), ends
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first byte of each word, and the number of the first word of each row (one more entry than rows)."""
+def word_hashes(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of each word, and the number of the first word of each row (one more entry than rows).
+
+    ``gaps`` says for each byte value whether it parts words.
+    """
     low, high = int(ends[0]), int(ends[-1])
     data, ends = data[low:high], ends - low
-    blank = _BLANK[data]
+    blank = gaps[data]
     first = ~blank
     first[1:] &= blank[:-1]
     heads = ends[:-1][ends[:-1] < ends[1:]]
@@ -62,7 +65,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     place = np.arange(at[0], len(data), dtype=np.int64)
     place -= np.repeat(at, np.diff(at, append=len(data)))
     far = place >> 12
-    value = _BYTE[data[at[0] :]]
+    value = np.where(gaps, np.uint64(0), _BYTE)[data[at[0] :]]
     value *= _PLACE[place & 4095]
     if far.any():
         value *= mixed(far.astype(np.uint64)) | np.uint64(1)
