@@ -65,6 +65,14 @@ def features(data: np.ndarray, start: np.ndarray, size: np.ndarray, word: np.nda
     return np.stack(columns, 1)
 
 
+def scored(weights: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Summed weights of each word's features."""
+    out = weights[table[:, 0]]
+    for k in range(1, table.shape[1]):
+        out += weights[table[:, k]]
+    return out
+
+
 def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of the distinct words of some rows, which of them each word is, and the first word of each row."""
     hashes, at, first = word_hashes(data, ends, _GAPS)
@@ -75,58 +83,72 @@ def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return features(data, at[one], size[one], word), which, first
 
 
-def forward_backward(scores: np.ndarray, there: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each language at each word (chain, word, language), and expected changes between neighbours."""
-    chains, length, languages = scores.shape
-    local, step = np.exp(scores - scores.max(2, keepdims=True)), np.exp(change)
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    state = np.full((chains, languages), 1.0 / languages, scores.dtype)
+def forward_backward(local: np.ndarray, size: np.ndarray, change: np.ndarray, count: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each language at each word, and with ``count`` the expected changes between neighbours.
+
+    ``local`` (word, chain, language) says how well each language explains a
+    word alone.  Chains are in order of ``size``, the longest first, so that each
+    step takes a shorter front part.
+    """
+    length, chains, languages = local.shape
+    step, running = np.exp(change), np.searchsorted(-size, -np.arange(length), "left")
+    forward, changes = np.empty_like(local), np.zeros_like(step)
+    state = np.full((chains, languages), 1.0 / languages, local.dtype)
     for t in range(length):
-        state = (state @ step if t else state) * local[:, t]
-        state /= state.sum(1, keepdims=True)
-        forward[:, t] = state
-    state = np.ones((chains, languages), scores.dtype)
-    changes = np.zeros_like(step)
+        n = running[t]
+        state = (state[:n] @ step if t else state[:n]) * local[t, :n]
+        state /= state @ np.ones((languages, 1), local.dtype)
+        forward[t, :n] = state
+    state = np.ones((chains, languages), local.dtype)
     for t in range(length - 1, 0, -1):
-        ahead = local[:, t] * state
-        pair = forward[:, t - 1, :, None] * step * ahead[:, None]
-        changes += (pair / pair.sum((1, 2), keepdims=True))[there[:, t]].sum(0)
-        state = ahead @ step.T
-        state /= state.sum(1, keepdims=True)
-        state[~there[:, t]] = 1.0
-        backward[:, t - 1] = state
-    chance = forward * backward
-    return chance / chance.sum(2, keepdims=True), changes
-
-
-def chains_of(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """For each word, the chain it is in and its place there; and how many chains there are."""
+        n = running[t]
+        ahead = local[t, :n] * state[:n]
+        if count:
+            pair = forward[t - 1, :n, :, None] * step * ahead[:, None]
+            changes += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
+        ahead = ahead @ step.T
+        state[:n] = ahead / (ahead @ np.ones((languages, 1), local.dtype))
+        forward[t - 1, :n] *= state[:n]
+    return forward, changes
+
+
+def chains_of(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, the chain it is in and its place there; and the sizes of the chains, the longest first."""
     count = np.diff(first)
     parts = -(-count // length)
     place = np.arange(first[-1]) - np.repeat(first[:-1], count)
-    return np.repeat(np.cumsum(parts) - parts, count) + place // length, place % length, int(parts.sum())
+    chain = np.repeat(np.cumsum(parts) - parts, count) + place // length
+    size = np.bincount(chain, minlength=int(parts.sum()))
+    order = np.argsort(-size, kind="stable")
+    return np.argsort(order, kind="stable")[chain], place % length, size[order]
+
+
+def chances(score: np.ndarray, which: np.ndarray, chains: tuple[np.ndarray, np.ndarray, np.ndarray], change: np.ndarray, count: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability of each language, from the scores of the distinct words."""
+    chain, place, size = chains
+    local = np.empty((int(size[0]), len(size), score.shape[1]), np.float32)
+    local[place, chain] = np.exp(score - score.max(1, keepdims=True))[which]
+    chance, changes = forward_backward(local, size, change, count)
+    chance = chance[place, chain]
+    return chance / chance.sum(1, keepdims=True), changes
 
 
-def train(texts: list[tuple[str, str]], rounds: int = 40, pieces: int = 3) -> Model:
+def train(texts: list[tuple[str, str]], rounds: int = 25, pieces: int = 3) -> Model:
     """A model of ``(language, text)`` pairs; neighbouring texts share chains, so that changes of language are seen."""
     languages = sorted({x for x, _ in texts})
     data, ends = text_bytes(pa.array([t for _, t in texts], pa.large_string()))
     table, which, first = words_of(data, ends)
     truth = np.repeat([languages.index(x) for x, _ in texts], np.diff(first))
     joint = np.append(first[:-1:pieces], first[-1])
-    chain, place, chains = chains_of(joint, CHAIN)
-    there = np.zeros((chains, CHAIN), bool)
-    there[chain, place] = True
+    chains = chains_of(joint, CHAIN)
     seen = np.zeros((len(languages), len(languages)))
-    follows = place[1:] > 0
+    follows = chains[1][1:] > 0
     np.add.at(seen, (truth[:-1][follows], truth[1:][follows]), 1)
     weights, change = np.zeros((2 * _TABLE + 1, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32)
     pace, pace_change = np.full_like(weights, 1e-6), np.full_like(change, 1e-6)
     for _ in range(rounds):
-        scores = np.zeros((chains, CHAIN, len(languages)), np.float32)
-        scores[chain, place] = weights[table].sum(1)[which]
-        chance, changes = forward_backward(scores, there, change)
-        error = -chance[chain, place].astype(np.float64)
+        chance, changes = chances(scored(weights, table), which, chains, change, count=True)
+        error = -chance.astype(np.float64)
         error[np.arange(len(truth)), truth] += 1
         slope, slope_change = np.empty(weights.shape), (seen - changes) / len(truth)
         for k in range(len(languages)):
@@ -150,10 +172,7 @@ def languages_of(column: pa.Array, model: Model) -> tuple[list[str], np.ndarray]
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
         table, which, first = words_of(data, ends[row : stop + 1])
         if len(which):
-            chain, place, chains = chains_of(first, CHAIN)
-            scores, there = np.zeros((chains, CHAIN, len(model.languages)), np.float32), np.zeros((chains, CHAIN), bool)
-            scores[chain, place], there[chain, place] = model.weights[table].sum(1)[which], True
-            chance = forward_backward(scores, there, model.change)[0][chain, place]
+            chance, _ = chances(scored(model.weights, table), which, chains_of(first, CHAIN), model.change)
             owner = np.repeat(np.arange(stop - row), np.diff(first))
             for k in range(len(model.languages)):
                 shares[row:stop, k] = np.bincount(owner, chance[:, k], stop - row) / np.maximum(1, np.diff(first))
@@ -201,7 +220,7 @@ def text_languages(docs: DataFrame, texts: int = TEXTS) -> DataFrame:
     return rows.mapInArrow(lambda b: _label(b, model), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+def in_known_language(docs: DataFrame, least_score: float = 0.4) -> DataFrame:
     """``docs`` without the texts that are in no known language or in no language for the most part."""
     other = text_languages(docs).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
     return join_ids(docs, cut_lineage(other.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)

@@ -90,8 +90,8 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 150) -> DataFrame:
 
     Returns ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text, end
     exclusive), ``first_doc_id`` (smallest ``doc_id`` that shares part of it) and
-    ``repeats`` (whether an earlier text holds all of it, so that this copy can
-    go).  Only passages of ``least_bytes`` or more count, measured in whole
+    ``repeats`` (whether earlier texts hold ``least_bytes`` of it, so that this copy
+    can go).  Only passages of ``least_bytes`` or more count, measured in whole
     chunks: a shared passage loses up to about 60 bytes at each end.  Repeats
     within one text don't count.  Null and empty texts and rows without a
     ``doc_id`` hold nothing.  Other columns are ignored.
@@ -111,10 +111,10 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 150) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.min("first_doc_id").alias("first_doc_id"),
-            F.max("first_doc_id").alias("latest"),
+            F.sum(F.when(F.col("first_doc_id") < F.col("doc_id"), F.col("end") - F.col("start")).otherwise(0)).alias("earlier"),
         )
         .where(F.col("end") - F.col("start") >= least_bytes)
-        .select("doc_id", "start", "end", "first_doc_id", (F.col("latest") < F.col("doc_id")).alias("repeats"))
+        .select("doc_id", "start", "end", "first_doc_id", (F.col("earlier") >= least_bytes).alias("repeats"))
     )
 
 
