@@ -124,6 +124,5 @@ def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, sour
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole ``documents`` table as a mixture of its sources, by ``doc_id``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "n_chars")
-    return mixed_sources(docs)
+    """The whole ``documents`` table as a mixture of its sources."""
+    return mixed_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
