@@ -220,7 +220,7 @@ def text_languages(docs: DataFrame, texts: int = TEXTS) -> DataFrame:
     return rows.mapInArrow(lambda b: _label(b, model), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, least_score: float = 0.4) -> DataFrame:
+def in_known_language(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """``docs`` without the texts that are in no known language or in no language for the most part."""
     other = text_languages(docs).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
     return join_ids(docs, cut_lineage(other.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
