@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import date
 
 from innkeep.plans import jobs
 from innkeep.session import build_session
@@ -27,7 +28,8 @@ def main(argv=None) -> None:
     parser.add_argument("output", nargs="?", help="folder to write the result to, as Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
-    parser.add_argument("--as-of", default=None, help="report day (yyyy-MM-dd) for the jobs that take one")
+    parser.add_argument("--as-of", default=None, help="report day (yyyy-MM-dd) for the jobs that take one; default: today")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="any other parameter that --list shows for the job")
     args = parser.parse_args(argv)
     table = available()
     if args.list or not args.job:
@@ -43,8 +45,14 @@ def main(argv=None) -> None:
         parser.error("give the tables folder and the output folder")
     fn = table[args.job]
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    for setting in args.set:
+        name, _, value = setting.partition("=")
+        if name not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} has no parameter {name}")
+        default = inspect.signature(fn).parameters[name].default
+        kwargs[name] = int(value) if isinstance(default, int) else value
+    if "as_of" in inspect.signature(fn).parameters:
+        kwargs["as_of"] = args.as_of or kwargs.get("as_of") or date.today().isoformat()
     spark = build_session(args.master)
     fn(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.output)
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date as typed by a guest is accepted only in this exact shape.
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A party count or option number: an optional sign and ASCII digits, nothing else.
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -351,19 +351,22 @@ def choose_offers_job(spark, base):
     return _chosen(spark, base)
 
 
-def book_and_append_job(spark, base, table: str | None = None, batch: str = "batch-0"):
+def book_and_append_job(spark, base, table: str | None = None, batch: str | None = None):
     """Book confirmed answers and append the accepted ones to a stored reservations table.
 
     Without ``table``, a copy of the given reservations becomes the stored
     table, in a fresh folder.  The decisions of a batch are staged under the
     table's folder, so re-running the batch reuses them and appends nothing
-    twice.
+    twice.  A stored table therefore needs a ``batch`` name of its own for each
+    set of answers.
     """
+    if table is not None and batch is None:
+        raise ValueError("name the batch of answers to book into a stored table")
     raw, res = _t(spark, base, "booking_requests", "reservations")
     if table is None:
         table = f"{fresh_folder(spark, 'book')}/reservations"
         res.write.mode("overwrite").parquet(table)
-    stage = f"{table.rstrip('/')}_staging/{batch}"
+    stage = f"{table.rstrip('/')}_staging/{batch or 'first'}"
 
     def decide():
         stored = spark.read.parquet(table)

@@ -169,8 +169,8 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
     use_rocksdb_state(spark)
     out = _target(spark, target, "stream-book")
     table = f"{out}/reservations"
-    if not storage.committed(spark, table):
-        load_table(spark, base, "reservations").write.mode("overwrite").parquet(table)
+    if not storage.holds_table(spark, table):
+        load_table(spark, base, "reservations").write.mode("append").parquet(table)
     rooms = load_table(spark, base, "rooms")
     offers_base = load_table(spark, base, "reservations")
     requests = type_requests(load_table(spark, base, "booking_requests").dropDuplicates(["request_id"]))
@@ -181,7 +181,7 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
 
         def decide():
             kept = booking.kept_choices(batch)
-            if storage.path_exists(spark, f"{out}/decisions"):
+            if storage.holds_table(spark, f"{out}/decisions"):
                 done = spark.read.parquet(f"{out}/decisions").where(F.col("batch_id") < batch_id).select("request_id")
                 kept = kept.join(done, "request_id", "left_anti")
             valid = requests.where(F.col("reject_reason").isNull()).join(kept.select("request_id"), "request_id", "left_semi")
@@ -192,7 +192,7 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
         storage.append_new_stays(booking.accepted_as_stays(decisions), table)
 
     run_to_end(answers.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(sink))
-    if not storage.path_exists(spark, f"{out}/decisions"):
+    if not storage.holds_table(spark, f"{out}/decisions"):
         return spark.createDataFrame([], "request_id bigint")
     return spark.read.parquet(f"{out}/decisions").select(*booking.BOOKING_COLUMNS)
 
