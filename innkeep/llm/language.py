@@ -25,6 +25,8 @@ from innkeep.session import cut_lineage
 UNKNOWN = "und"
 # Training reads this many texts, evenly from all languages, and so many characters of each.
 TEXTS, CHARACTERS = 2000, 600
+# Parts of a language that propose training texts each on their own.
+PARTS = 16
 # Words that one chain covers; longer texts are labelled in several.
 CHAIN = 128
 
@@ -191,8 +193,10 @@ def training_texts(docs: DataFrame, texts: int = TEXTS, characters: int = CHARAC
     """``texts`` labelled texts at most, as many of one language as of another where there are enough, in an order that hashing gives."""
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
     mark = F.xxhash64("doc_id")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(mark, "doc_id"))
-    some = labelled.withColumn("nth", nth).where(F.col("nth") <= texts).orderBy("nth", "lang").limit(texts)
+    # Each language is dealt into parts, so that most rows in one language aren't ranked in one task.
+    part = F.pmod(F.xxhash64(mark), F.lit(PARTS))
+    nth = F.row_number().over(Window.partitionBy("lang", "part").orderBy(mark, "doc_id"))
+    some = labelled.withColumn("part", part).withColumn("nth", nth).where(F.col("nth") <= -(-texts // PARTS) * 2).orderBy("nth", "lang", "part").limit(texts)
     some = cut_lineage(some.select("doc_id").distinct())
     rows = join_ids(docs.where("lang is not null").select("doc_id", "lang", F.left("text", F.lit(characters)).alias("text")), some, "doc_id")
     return [(r["lang"], r["text"] or "") for r in rows.orderBy(mark, "doc_id", "lang", "text").limit(texts).collect()]  # bounded by texts and characters
