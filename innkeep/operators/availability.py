@@ -19,7 +19,10 @@ to the days they cover, and blocking becomes an equi-join on the day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.requests import CLEAN_REQUESTS_SQL, ROOM_REQUESTS_SQL
@@ -46,82 +49,68 @@ def stay_block_days(res: DataFrame, mode: str = "endpoint") -> DataFrame:
     return stays.select("room_code", days.alias("day")).where(F.col("day").isNotNull()).distinct()
 
 
-def window_days_column(start: str, end: str, mode: str = "endpoint") -> F.Column:
-    """Array of the days a window ``[start, end]`` is tested on under ``mode``."""
+def stored_span(res: DataFrame) -> tuple[Column, Column]:
+    """The first and the last day on which any stay begins or ends: no stay blocks a room outside them."""
+    first, last = res.agg(F.min(F.least("check_in", "check_out")), F.max(F.greatest("check_in", "check_out"))).first()
+    never = dt.date(1970, 1, 1)
+    return F.lit(first or never), F.lit(last or never)
+
+
+def days_within(first, last, span: tuple[Column, Column]) -> Column:
+    """Array of the days from ``first`` to ``last`` that lie in ``span``; null when none does."""
+    lo, hi = F.greatest(first, span[0]), F.least(last, span[1])
+    return F.when(lo <= hi, F.sequence(lo, hi))
+
+
+def last_tested(start: str, end: str, mode: str) -> Column:
+    """The last day a window ``[start, end]`` is tested on under ``mode``: its last day or its last night."""
     _check_mode(mode)
     if mode == "endpoint":
-        return F.sequence(F.col(start), F.col(end))
-    last_night = F.when(F.col(end) > F.col(start), F.date_sub(F.col(end), 1)).otherwise(F.col(start))
-    return F.sequence(F.col(start), last_night)
+        return F.col(end)
+    return F.when(F.col(end) > F.col(start), F.date_sub(end, 1)).otherwise(F.col(start))
 
 
-def blocked_windows(windows: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
-    """Distinct ``(start_date, end_date, room_code)`` for every window a stay blocks a room in.
+def window_days_column(start: str, end: str, mode: str, span: tuple[Column, Column]) -> Column:
+    """Array of the days a window ``[start, end]`` is tested on under ``mode``, as far as they lie in ``span``."""
+    return days_within(F.col(start), last_tested(start, end, mode), span)
 
-    ``windows`` holds distinct ``(start_date, end_date)`` pairs with ``end >= start``.
-    """
-    wdays = windows.select("start_date", "end_date", F.explode(window_days_column("start_date", "end_date", mode)).alias("day"))
-    return wdays.join(stay_block_days(res, mode), "day", "inner").select("start_date", "end_date", "room_code").distinct()
 
+def taken_windows(wanted: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
+    """Those of the distinct ``(room_code, start_date, end_date)`` in which a stay blocks the room."""
+    day = F.explode(window_days_column("start_date", "end_date", mode, stored_span(res))).alias("day")
+    days = wanted.select("room_code", "start_date", "end_date", day)
+    return days.join(stay_block_days(res, mode), ["room_code", "day"], "left_semi").drop("day").distinct()
 
-def available_rooms(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
-    """One row per window and catalogue room that no stay blocks: ``(start_date, end_date, room_code)``.
+
+def _windows_and_gaps(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct windows with the ``day`` to look them up on, and every room's free gap on those days.
 
     For every room, the blocking days split the calendar into free gaps; a
-    window is free in a room when it lies inside one gap.  Each window is
-    matched on its first day to the gap holding that day (a
-    ``(room, day)`` grid over the span of window start days), and kept when
-    its last day stays inside the gap.  Rooms without stays have one endless
-    gap.
+    window is free in a room when its last tested day stays in the gap that
+    holds its first day.  Before the first and after the last stored day the
+    gaps no longer change, so windows that begin there are looked up on the
+    nearest day of that kind, and gaps are only written out for the stored span.
     """
+    first, last = stored_span(res)
+    lo, hi = F.date_sub(first, 1), F.date_add(last, 1)
     windows = windows.select("start_date", "end_date").distinct()
-    starts = windows.select(F.col("start_date").alias("day")).distinct()
-    # The span of window start days: two dates, read to the driver as literals.
-    lo, hi = starts.agg(F.min("day"), F.max("day")).first()
-    if lo is None:
-        return windows.select("start_date", "end_date", F.lit(None).cast("string").alias("room_code")).limit(0)
-    block = stay_block_days(res, mode)
-    if mode == "nights":
-        # A window [s, e] with e > s is free when none of s .. e-1 is occupied;
-        # with e == s, when s is not occupied.  Express both as "no blocked
-        # day in [s, last_night]" by testing windows on their last night.
-        windows = windows.withColumn("test_end", F.when(F.col("end_date") > F.col("start_date"), F.date_sub("end_date", 1)).otherwise(F.col("start_date")))
-    else:
-        windows = windows.withColumn("test_end", F.col("end_date"))
-    cat = rooms.select("room_code").distinct()
-    # Next blocking day on or after each blocking day's successor, per room.
-    nxt = block.join(cat, "room_code", "left_semi").select(
-        "room_code",
-        "day",
-        F.lead("day").over(_by_room()).alias("next_day"),
-    )
-    first = block.join(cat, "room_code", "left_semi").groupBy("room_code").agg(F.min("day").alias("first_day"))
-    far = F.lit("9999-12-31").cast("date")
-    # Gaps: before the first blocking day, and after every blocking day.
-    gaps = (
-        cat.join(first, "room_code", "left")
-        .select("room_code", F.lit("0001-01-01").cast("date").alias("gap_lo"), F.coalesce(F.date_sub("first_day", 1), far).alias("gap_hi"))
-        .unionByName(
-            nxt.select("room_code", F.date_add("day", 1).alias("gap_lo"), F.coalesce(F.date_sub("next_day", 1), far).alias("gap_hi"))
-        )
-        .where(F.col("gap_lo") <= F.col("gap_hi"))
-    )
-    # Clip each gap to the span of window start days and expand it to those days.
-    lo_d, hi_d = F.lit(lo), F.lit(hi)
-    grid = (
-        gaps.where((F.col("gap_hi") >= lo_d) & (F.col("gap_lo") <= hi_d))
-        .select(
-            "room_code",
-            "gap_hi",
-            F.explode(F.sequence(F.greatest("gap_lo", lo_d), F.least("gap_hi", hi_d))).alias("day"),
-        )
-        .join(starts, "day", "left_semi")
-    )
-    return (
-        windows.join(grid, windows.start_date == grid.day, "inner")
-        .where(F.col("test_end") <= F.col("gap_hi"))
-        .select("start_date", "end_date", "room_code")
+    windows = windows.select(
+        "start_date", "end_date", last_tested("start_date", "end_date", mode).alias("test_end"), F.least(F.greatest("start_date", lo), hi).alias("day")
     )
+    cat = rooms.select("room_code").distinct()
+    block = stay_block_days(res, mode).join(cat, "room_code", "left_semi")
+    following = block.select("room_code", F.date_add("day", 1).alias("gap_lo"), F.lead("day").over(_by_room()).alias("next_day"))
+    opening = cat.join(block.groupBy("room_code").agg(F.min("day").alias("next_day")), "room_code", "left").select("room_code", lo.alias("gap_lo"), "next_day")
+    gap_hi = F.coalesce(F.date_sub("next_day", 1), F.lit(dt.date(9999, 12, 31)))
+    gaps = opening.unionByName(following).select("room_code", "gap_lo", gap_hi.alias("gap_hi"))
+    by_day = gaps.select("room_code", "gap_hi", F.explode(days_within(F.col("gap_lo"), F.col("gap_hi"), (lo, hi))).alias("day"))
+    return windows, by_day.join(windows.select("day").distinct(), "day", "left_semi")
+
+
+def available_rooms(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
+    """One row per window and catalogue room that no stay blocks: ``(start_date, end_date, room_code)``."""
+    windows, gaps = _windows_and_gaps(windows, rooms, res, mode)
+    return windows.join(gaps, "day").where(F.col("test_end") <= F.col("gap_hi")).select("start_date", "end_date", "room_code")
 
 
 def _by_room():
@@ -138,7 +127,7 @@ def conflicts(requests: DataFrame, res: DataFrame) -> DataFrame:
     """
     stays = distinct_stays(res).where(F.col("room_code").isNotNull())
     rdays = requests.select(
-        "request_id", "room_code", "start_date", "end_date", F.explode(F.sequence("start_date", "end_date")).alias("day")
+        "request_id", "room_code", "start_date", "end_date", F.explode(window_days_column("start_date", "end_date", "endpoint", stored_span(res))).alias("day")
     )
     by_in = stays.where(F.col("check_in").isNotNull()).withColumn("day", F.col("check_in"))
     by_out = stays.where(F.col("check_out").isNotNull()).withColumn("day", F.col("check_out"))
@@ -162,11 +151,10 @@ def conflicts_nights(requests: DataFrame, res: DataFrame) -> DataFrame:
     stays = distinct_stays(res).where(
         F.col("room_code").isNotNull() & F.col("check_in").isNotNull() & (F.col("check_out") > F.col("check_in"))
     )
-    last_night = F.when(F.col("end_date") > F.col("start_date"), F.date_sub("end_date", 1)).otherwise(F.col("start_date"))
-    req = requests.select("request_id", "room_code", "start_date", last_night.alias("last_night"))
+    req = requests.select("request_id", "room_code", "start_date", last_tested("start_date", "end_date", "nights").alias("last_night"))
     cols = ["request_id", "code", "check_in", "check_out"]
     a = (
-        req.select("*", F.explode(F.sequence("start_date", "last_night")).alias("day"))
+        req.select("*", F.explode(days_within(F.col("start_date"), F.col("last_night"), stored_span(res))).alias("day"))
         .join(stays.withColumn("day", F.col("check_in")), ["room_code", "day"], "inner")
         .select(*cols)
     )
@@ -203,14 +191,14 @@ def missed_conflicts(requests: DataFrame, res: DataFrame) -> DataFrame:
 def free_room_counts(requests: DataFrame, rooms: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
     """Per request: free catalogue rooms for its window, in all and with its wanted bed type.
 
-    Free rooms are found once per distinct window (as in ``available_rooms``)
-    and counted per window and bed type; requests then pick their window's
-    counts with equi-joins.  ``requests`` holds ``request_id, start_date,
-    end_date, pref_bed``.
+    Rooms are counted by day, bed type and end of the free gap before windows
+    meet them, so a window reads a count for each possible end, not a row for
+    each room.  ``requests`` holds ``request_id, start_date, end_date, pref_bed``.
     """
-    windows = requests.select("start_date", "end_date").distinct()
-    free = available_rooms(windows, rooms, res, mode).join(rooms.select("room_code", "bed_type"), "room_code", "inner")
-    per_bed = free.groupBy("start_date", "end_date", "bed_type").agg(F.count(F.lit(1)).alias("n_free_bed"))
+    windows, gaps = _windows_and_gaps(requests, rooms, res, mode)
+    ends = gaps.join(rooms.select("room_code", "bed_type"), "room_code").groupBy("day", "bed_type", "gap_hi").agg(F.count(F.lit(1)).alias("n"))
+    free = windows.join(ends, "day").where(F.col("test_end") <= F.col("gap_hi"))
+    per_bed = free.groupBy("start_date", "end_date", "bed_type").agg(F.sum("n").alias("n_free_bed"))
     per_window = per_bed.groupBy("start_date", "end_date").agg(F.sum("n_free_bed").alias("n_free"))
     out = requests.join(per_window, ["start_date", "end_date"], "left").join(
         per_bed.withColumnRenamed("bed_type", "pref_bed"), ["start_date", "end_date", "pref_bed"], "left"
@@ -233,51 +221,36 @@ def shift_rounds(max_shift: int | None = None):
 def next_free_window(requests: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
     """Least forward shift of each request's window that makes its wanted room free.
 
-    ``requests`` holds ``request_id, room_code, start_date, end_date``.  Shifts
-    are searched in growing ranges.  For a range ``[a, b]`` a request's days
-    ``start+a .. end+b`` are matched with its room's blocking days; a blocking
-    day ``p`` rules out the shifts ``p-end .. p-start``, and a fold over the
-    sorted blocking days finds the least shift left.  Requests resolved in a
-    range leave the search; the rest move on to the next range.  A shift
-    always exists once the window passes the last stored date.
+    ``requests`` holds ``request_id, room_code, start_date, end_date``; equal
+    wishes are solved once.  Shifts are searched in growing ranges.  For a range
+    ``[a, b]`` a window's days ``start+a .. end+b`` are matched with its room's
+    blocking days; a blocking day ``p`` rules out the shifts ``p-end .. p-start``,
+    and a fold over the sorted blocking days finds the least shift left.  Windows
+    resolved in a range leave the search; the rest move on to the next range.  A
+    shift always exists once the window passes the last stored date.
     """
-    block = stay_block_days(res, mode)
-    if mode == "nights":
-        test_end = F.when(F.col("end_date") > F.col("start_date"), F.date_sub("end_date", 1)).otherwise(F.col("start_date"))
-    else:
-        test_end = F.col("end_date")
-    todo = cut_lineage(requests.select("request_id", "room_code", "start_date", "end_date", test_end.alias("test_end")))
+    window = ["room_code", "start_date", "end_date"]
+    block, span = cut_lineage(stay_block_days(res, mode)), stored_span(res)
+    asked = cut_lineage(requests.select("request_id", *window))
+    todo = cut_lineage(asked.select(*window).distinct().withColumn("test_end", last_tested("start_date", "end_date", mode)))
     found_parts = []
     for a, b in shift_rounds():
-        span = todo.select(
-            "*", F.explode(F.sequence(F.date_add("start_date", a), F.date_add("test_end", b))).alias("day")
-        )
-        hits = span.join(block, ["room_code", "day"], "left_semi")
-        blocked_days = hits.groupBy("request_id").agg(F.array_sort(F.collect_list("day")).alias("days"))
-        scored = todo.join(blocked_days, "request_id", "left").select(
-            "request_id",
-            "room_code",
-            "start_date",
-            "end_date",
-            "test_end",
-            F.aggregate(
-                F.coalesce("days", F.array().cast("array<date>")),
-                F.lit(a),
-                lambda acc, p: F.when(
-                    (F.datediff(p, "test_end") <= acc) & (F.datediff(p, "start_date") >= acc),
-                    F.datediff(p, "start_date") + 1,
-                ).otherwise(acc),
-            ).alias("first_shift"),
+        day = F.explode(days_within(F.date_add("start_date", a), F.date_add("test_end", b), span)).alias("day")
+        hits = todo.select(*window, day).join(block, ["room_code", "day"], "left_semi")
+        blocked_days = hits.groupBy(*window).agg(F.array_sort(F.collect_list("day")).alias("days"))
+        first_shift = F.aggregate(
+            F.coalesce("days", F.array().cast("array<date>")),
+            F.lit(a),
+            lambda acc, p: F.when(
+                (F.datediff(p, "test_end") <= acc) & (F.datediff(p, "start_date") >= acc), F.datediff(p, "start_date") + 1
+            ).otherwise(acc),
         )
-        scored = cut_lineage(scored)
-        found_parts.append(scored.where(F.col("first_shift") <= b))
+        scored = cut_lineage(todo.join(blocked_days, window, "left").select(*window, "test_end", first_shift.alias("first_shift")))
+        found_parts.append(scored.where(F.col("first_shift") <= b).select(*window, "first_shift"))
         todo = scored.where(F.col("first_shift") > b).drop("first_shift")
         if todo.isEmpty():
             break
-    found = found_parts[0]
-    for part in found_parts[1:]:
-        found = found.unionByName(part)
-    return found.select(
+    return asked.join(reduce(DataFrame.unionByName, found_parts), window).select(
         "request_id",
         "room_code",
         F.col("first_shift").cast("int").alias("first_shift"),

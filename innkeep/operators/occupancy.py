@@ -9,6 +9,7 @@ holding a large share of the stays still yields at most one row per night.
 from __future__ import annotations
 
 import datetime as dt
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ def nightly_occupancy(res: DataFrame, rooms: DataFrame, first="2024-01-01", last
     return calendar.join(per_night, "night", "left").select("night", occupied.alias("occupied_rooms"), share.alias("occupancy"))
 
 
+def occupancy_by_bed_type(res: DataFrame, rooms: DataFrame, first="2024-01-01", last="2026-12-30") -> DataFrame:
+    """For every night in ``[first, last]`` and bed type: its rooms, how many are occupied, and their share.
+
+    Bed types that differ only in the case of A-Z or in outer spaces are one.
+    """
+    bed = F.trim(F.translate("bed_type", ascii_uppercase, ascii_lowercase))
+    types = rooms.select("room_code", bed.alias("bed_type"))
+    nights = F.explode(F.sequence(as_date(first), as_date(last))).alias("night")
+    grid = types.groupBy("bed_type").agg(F.count(F.lit(1)).alias("n_rooms")).select(nights, "bed_type", "n_rooms")
+    taken = occupied_nights(res, rooms, first, last).join(types, "room_code").groupBy("night", "bed_type").agg(F.count(F.lit(1)).alias("taken"))
+    occupied = F.coalesce("taken", F.lit(0)).cast("bigint")
+    return grid.join(taken, ["night", "bed_type"], "left").select(
+        "night", "bed_type", "n_rooms", occupied.alias("occupied_rooms"), (occupied / F.col("n_rooms")).alias("occupancy")
+    )
+
+
 def occupied_runs(res: DataFrame, rooms: DataFrame) -> DataFrame:
     """Per catalogue room, maximal runs of consecutive occupied nights and the stays in each.
 
@@ -218,6 +235,18 @@ SELECT n.night, coalesce(o.occupied_rooms, 0) AS occupied_rooms,
 FROM nights n LEFT JOIN occ o USING (night)
 """
 
+OCCUPANCY_BY_BED_TYPE_SQL = f"""
+WITH nights AS (SELECT CAST(d AS DATE) AS night FROM range(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) t(d)),
+r AS (SELECT room_code, trim(translate(bed_type, '{ascii_uppercase}', '{ascii_lowercase}'), ' ') AS bed_type FROM rooms),
+t AS (SELECT bed_type, count(*) AS n_rooms FROM r GROUP BY bed_type),
+occ AS (
+  SELECT n.night, r.bed_type, count(DISTINCT s.room_code) AS taken
+  FROM nights n JOIN reservations s ON s.check_in <= n.night AND s.check_out > n.night JOIN r USING (room_code)
+  GROUP BY n.night, r.bed_type)
+SELECT n.night, t.bed_type, t.n_rooms, coalesce(o.taken, 0) AS occupied_rooms, coalesce(o.taken, 0) / t.n_rooms AS occupancy
+FROM nights n CROSS JOIN t LEFT JOIN occ o USING (night, bed_type)
+"""
+
 ROOM_NIGHTS_BY_MONTH_SQL = """
 WITH s AS (SELECT DISTINCT * FROM reservations WHERE check_out > check_in AND room_code IN (SELECT room_code FROM rooms)),
 n AS (SELECT room_code, CAST(unnest(range(check_in, check_out, INTERVAL 1 DAY)) AS DATE) AS night FROM s),

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators import availability, booking, demand, occupancy, pricing, quality, reports, revenue, search, stays, suggest
+from innkeep.operators import availability, booking, demand, losses, occupancy, pricing, quality, reconcile, reports, revenue, search, stays, suggest
 from innkeep.operators.propensity import confirm_propensity
 from innkeep.operators.requests import clean_requests, requests_for_rooms, valid_requests
 from innkeep.plans import storage
-from innkeep.session import fresh_folder
+from innkeep.session import cut_lineage, fresh_folder
 from innkeep.sources.tables import load_table
 
 AS_OF = "2025-07-15"
@@ -83,6 +83,17 @@ def bootstrap_tables_job(spark, base, target: str | None = None):
     return storage.bootstrap_tables(rooms, res, legacy, target or fresh_folder(spark, "bootstrap"))
 
 
+def load_store_job(spark, base, database: str | None = None, quarantine: str | None = None):
+    """Fill the catalog tables of ``database`` (a new one by default) and return the stored stays with their origin."""
+    rooms, res, legacy = _t(spark, base, "rooms", "reservations", "legacy_reservations")
+    folder = fresh_folder(spark, "load")
+    return storage.load_store(rooms, res, legacy, database or folder.rsplit("/", 1)[1].replace("-", "_"), quarantine or folder)
+
+
+def reconcile_seed_source_job(spark, base):
+    return reconcile.reconcile_seed_source(*_t(spark, base, "legacy_reservations", "reservations"))
+
+
 # --- requests ----------------------------------------------------------------
 
 
@@ -121,6 +132,10 @@ def price_stays_nights_only_job(spark, base):
     return pricing.quote_requests(_room_requests(spark, base), bill_checkout_day=False)
 
 
+def turned_away_demand_job(spark, base):
+    return losses.turned_away_demand(_room_requests(spark, base), _t(spark, base, "reservations"))
+
+
 def requests_by_room_job(spark, base):
     raw, rooms = _t(spark, base, "booking_requests", "rooms")
     return demand.requests_by_room(raw, rooms)
@@ -213,6 +228,10 @@ def nightly_occupancy_job(spark, base):
     return occupancy.nightly_occupancy(*_t(spark, base, "reservations", "rooms"))
 
 
+def occupancy_by_bed_type_job(spark, base):
+    return occupancy.occupancy_by_bed_type(*_t(spark, base, "reservations", "rooms"))
+
+
 def occupied_runs_job(spark, base):
     return occupancy.occupied_runs(*_t(spark, base, "reservations", "rooms"))
 
@@ -351,6 +370,26 @@ def choose_offers_job(spark, base):
     return _chosen(spark, base)
 
 
+def _bookings(spark, base):
+    """The chosen offers, and how each is booked against the given stays; appends nothing."""
+    raw, res = _t(spark, base, "booking_requests", "reservations")
+    chosen = cut_lineage(_chosen(spark, base))
+    return chosen, cut_lineage(booking.book(chosen, clean_requests(raw), res))
+
+
+def booking_funnel_job(spark, base):
+    raw, choices = _t(spark, base, "booking_requests", "booking_choices")
+    return losses.booking_funnel(clean_requests(raw), choices, *_bookings(spark, base))
+
+
+def reoffer_clashes_job(spark, base):
+    """New offers for confirmed bookings that clashed; the bookings just made count as stays."""
+    raw, rooms, res = _t(spark, base, "booking_requests", "rooms", "reservations")
+    _, booked = _bookings(spark, base)
+    guests = valid_requests(raw).join(booked.where("reason = 'clash'").select("request_id"), "request_id", "left_semi")
+    return suggest.suggest_rooms(guests, rooms, res.unionByName(booking.accepted_as_stays(booked)))
+
+
 def book_and_append_job(spark, base, table: str | None = None, batch: str | None = None):
     """Book confirmed answers and append the accepted ones to a stored reservations table.
 
