@@ -25,7 +25,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="innkeep", description="Run a lodging analytics job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables", nargs="?", help="folder holding rooms.parquet, reservations.parquet, ...")
-    parser.add_argument("output", nargs="?", help="folder to write the result to, as Parquet")
+    parser.add_argument("output", nargs="?", help="new folder to write the result to, as Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--as-of", default=None, help="report day (yyyy-MM-dd) for the jobs that take one; default: today")
@@ -54,7 +54,7 @@ def main(argv=None) -> None:
     if "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of or kwargs.get("as_of") or date.today().isoformat()
     spark = build_session(args.master)
-    fn(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.output)
+    fn(spark, args.tables, **kwargs).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -101,10 +101,10 @@ def clean_requests_job(spark, base, target: str | None = None):
     """Typed requests with reasons; valid ones and the quarantine are also written under ``target``."""
     cleaned = clean_requests(_t(spark, base, "booking_requests"))
     folder = target or fresh_folder(spark, "clean-requests")
-    cleaned.write.mode("overwrite").parquet(f"{folder}/all")
+    cleaned.write.parquet(f"{folder}/all")
     out = spark.read.parquet(f"{folder}/all")
-    out.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(f"{folder}/valid")
-    out.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    out.where(F.col("reject_reason").isNull()).drop("reject_reason").write.parquet(f"{folder}/valid")
+    out.where(F.col("reject_reason").isNotNull()).write.parquet(f"{folder}/quarantine")
     return out
 
 
@@ -404,7 +404,7 @@ def book_and_append_job(spark, base, table: str | None = None, batch: str | None
     raw, res = _t(spark, base, "booking_requests", "reservations")
     if table is None:
         table = f"{fresh_folder(spark, 'book')}/reservations"
-        res.write.mode("overwrite").parquet(table)
+        res.write.parquet(table)
     stage = f"{table.rstrip('/')}_staging/{batch or 'first'}"
 
     def decide():
@@ -424,6 +424,6 @@ def confirm_propensity_job(spark, base, target: str | None = None):
     raw, choices = _t(spark, base, "booking_requests", "booking_choices")
     scores, quality = confirm_propensity(raw, choices)
     folder = target or fresh_folder(spark, "confirm-propensity")
-    quality.write.mode("overwrite").json(f"{folder}/quality")
-    scores.write.mode("overwrite").parquet(f"{folder}/scores")
+    quality.write.json(f"{folder}/quality")
+    scores.write.parquet(f"{folder}/scores")
     return spark.read.parquet(f"{folder}/scores")

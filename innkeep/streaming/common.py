@@ -6,8 +6,8 @@ Every streaming job here follows one pattern:
   state store under the query's checkpoint folder, with the RocksDB provider
   so it may outgrow memory;
 * each micro-batch is written with ``foreachBatch`` into a folder named for
-  its batch id, overwriting it.  After a failure Spark replays the same batch
-  id with the same rows, so the replay replaces its own earlier output and
+  its batch id, whole or not at all.  After a failure Spark replays the same
+  batch id with the same rows, so a folder that is there already is kept and
   nothing is written twice;
 * readers of the result read all batch folders.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.plans.storage import write_once
 from innkeep.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,8 +53,8 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder, replacing any earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch into its own folder, unless an earlier attempt of the same batch has."""
+    write_once(df, f"{folder.rstrip('/')}/batch_id={batch_id}")  # runs the batch either way, which keeps its state
 
 
 def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:

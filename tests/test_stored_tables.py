@@ -70,3 +70,10 @@ def test_searches_use_their_longest_criterion(spark):
 def test_booking_into_a_stored_table_needs_a_batch_name(spark):
     with pytest.raises(ValueError):
         jobs.book_and_append_job(spark, "unused", table="stored")
+
+
+def test_a_written_folder_is_never_replaced(spark, tmp_path):
+    folder = str(tmp_path / "batch_id=0")
+    for n in (3, 5):
+        storage.write_once(spark.range(n), folder)
+        assert spark.read.parquet(folder).count() == 3 and os.listdir(tmp_path) == ["batch_id=0"]
