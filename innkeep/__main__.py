@@ -11,7 +11,7 @@ import inspect
 from datetime import date
 
 from innkeep.plans import jobs
-from innkeep.session import build_session
+from innkeep.session import build_session, stages_removed
 from innkeep.streaming import jobs as streams
 
 
@@ -54,7 +54,8 @@ def main(argv=None) -> None:
     if "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of or kwargs.get("as_of") or date.today().isoformat()
     spark = build_session(args.master)
-    fn(spark, args.tables, **kwargs).write.parquet(args.output)
+    with stages_removed(spark):
+        fn(spark, args.tables, **kwargs).write.parquet(args.output)
 
 
 if __name__ == "__main__":

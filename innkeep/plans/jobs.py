@@ -15,7 +15,7 @@ from innkeep.operators import availability, booking, demand, losses, occupancy,
 from innkeep.operators.propensity import confirm_propensity
 from innkeep.operators.requests import clean_requests, requests_for_rooms, valid_requests
 from innkeep.plans import storage
-from innkeep.session import cut_lineage, fresh_folder
+from innkeep.session import cut_lineage, fresh_folder, stages_removed
 from innkeep.sources.tables import load_table
 
 AS_OF = "2025-07-15"
@@ -411,8 +411,9 @@ def book_and_append_job(spark, base, table: str | None = None, batch: str | None
         stored = spark.read.parquet(table)
         return booking.book(_chosen(spark, base), clean_requests(raw), stored)
 
-    decisions = storage.staged(decide, spark, stage)
-    storage.append_new_stays(booking.accepted_as_stays(decisions), table)
+    with stages_removed(spark):
+        decisions = storage.staged(decide, spark, stage)
+        storage.append_new_stays(booking.accepted_as_stays(decisions), table)
     return decisions.select(*booking.BOOKING_COLUMNS)
 
 

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The stage tables written since the innermost ``stages_removed`` block began; None outside any block.
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "innkeep", **conf: str) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution, no web UI."""
@@ -29,14 +35,17 @@ def build_session(master: str | None = None, app_name: str = "innkeep", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse (which a
-    cluster keeps on shared storage) is registered as the checkpoint folder.
+    When the session names none, a folder under the SQL warehouse is registered
+    as the checkpoint folder.  On a cluster that warehouse must not be a local
+    folder, where each machine would see only its own files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = f"{warehouse.rstrip('/')}/_innkeep_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -59,4 +68,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
+    if (stages := _stages.get()) is not None:
+        stages.append(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def stages_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``cut_lineage`` writes in this block once it ends; store the result inside it."""
+    written: list[str] = []
+    token = _stages.set(written)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for path in written:
+            jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)

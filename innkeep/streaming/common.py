@@ -14,6 +14,8 @@ Every streaming job here follows one pattern:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,32 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return top.select(*keys, *[F.col(f"t.{c}").alias(c) for c in cols])
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """The batch ids that have a folder under ``folder``, in order."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+
+
+def current_values(spark: SparkSession, out: str, keys: list[str], merge_after: int = 50) -> DataFrame:
+    """The latest value of each key among the update-mode batches under ``out/updates``.
+
+    Once ``merge_after`` batches have come since the last snapshot, the values
+    are stored as a new one under ``out/snapshots``.  Later reads start from it,
+    so their work follows the number of keys and not the age of the stream.
+    """
+    merged = _batch_ids(spark, f"{out}/snapshots")[-1:]
+    new = [i for i in _batch_ids(spark, f"{out}/updates") if i > max(merged, default=-1)]
+    folders = [("snapshots", i) for i in merged] + [("updates", i) for i in new]
+    parts = [spark.read.option("basePath", f"{out}/{kind}").parquet(*[f"{out}/{k}/batch_id={i}" for k, i in folders if k == kind]) for kind in dict(folders)]
+    latest = latest_per_key(reduce(DataFrame.unionByName, parts), keys)
+    if len(new) < merge_after:
+        return latest
+    write_once(latest, f"{out}/snapshots/batch_id={new[-1]}")
+    return spark.read.parquet(f"{out}/snapshots/batch_id={new[-1]}")
+
+
 def run_to_end(writer) -> None:
     """Start a query that processes what is available now, and wait until it stops."""
     query = writer.trigger(availableNow=True).start()

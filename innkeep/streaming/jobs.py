@@ -25,9 +25,9 @@ from innkeep.functions.columns import round_half_up_long
 from innkeep.operators import booking, suggest
 from innkeep.operators.requests import CLEAN_REQUEST_COLUMNS, type_requests
 from innkeep.plans import storage
-from innkeep.session import fresh_folder
+from innkeep.session import fresh_folder, stages_removed
 from innkeep.sources.tables import RESERVATION_COLUMNS, load_table
-from innkeep.streaming.common import latest_per_key, read_batches, run_to_end, stream_table, use_rocksdb_state, write_batch
+from innkeep.streaming.common import current_values, read_batches, run_to_end, stream_table, use_rocksdb_state, write_batch
 
 
 def _target(spark, target, label):
@@ -78,7 +78,7 @@ def stream_request_counts(spark: SparkSession, base: str, target: str | None = N
         .option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(lambda df, i: write_batch(df, f"{out}/updates", i))
     )
-    return latest_per_key(read_batches(spark, f"{out}/updates"), ["pref_room", "hour"]).select("pref_room", "hour", "n_requests")
+    return current_values(spark, out, ["pref_room", "hour"]).select("pref_room", "hour", "n_requests")
 
 
 def stream_request_counts_watermark(
@@ -134,8 +134,7 @@ def stream_revenue(spark: SparkSession, base: str, target: str | None = None, ma
         .option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(lambda df, i: write_batch(df, f"{out}/updates", i))
     )
-    latest = latest_per_key(read_batches(spark, f"{out}/updates"), ["room_code", "year", "month"])
-    return latest.select(
+    return current_values(spark, out, ["room_code", "year", "month"]).select(
         "room_code", "year", "month", round_half_up_long("rate_sum").alias("revenue"), F.col("n_stays").cast("bigint")
     )
 
@@ -144,13 +143,13 @@ def stream_suggest_rooms(spark: SparkSession, base: str, target: str | None = No
     """Ranked offers for each valid request as requests arrive, against the stored rooms and stays."""
     use_rocksdb_state(spark)
     out = _target(spark, target, "stream-suggest")
-    rooms = load_table(spark, base, "rooms")
-    res = load_table(spark, base, "reservations")
+    have = suggest.stock(load_table(spark, base, "rooms"), load_table(spark, base, "reservations"))
     firsts = stream_table(spark, base, "booking_requests", max_files_per_trigger).dropDuplicates(["request_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = type_requests(batch).where(F.col("reject_reason").isNull())
-        write_batch(suggest.suggest_rooms(valid, rooms, res), f"{out}/offers", batch_id)
+        with stages_removed(spark):
+            write_batch(suggest.suggest_from_stock(valid, have), f"{out}/offers", batch_id)
 
     run_to_end(firsts.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(sink))
     return read_batches(spark, f"{out}/offers").select(*suggest.OFFER_COLUMNS)
@@ -171,8 +170,7 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
     table = f"{out}/reservations"
     if not storage.holds_table(spark, table):
         load_table(spark, base, "reservations").write.mode("append").parquet(table)
-    rooms = load_table(spark, base, "rooms")
-    offers_base = load_table(spark, base, "reservations")
+    have = suggest.stock(load_table(spark, base, "rooms"), load_table(spark, base, "reservations"))
     requests = type_requests(load_table(spark, base, "booking_requests").dropDuplicates(["request_id"]))
     answers = stream_table(spark, base, "booking_choices", max_files_per_trigger)
 
@@ -185,11 +183,12 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
                 done = spark.read.parquet(f"{out}/decisions").where(F.col("batch_id") < batch_id).select("request_id")
                 kept = kept.join(done, "request_id", "left_anti")
             valid = requests.where(F.col("reject_reason").isNull()).join(kept.select("request_id"), "request_id", "left_semi")
-            chosen = booking.choose_offers(suggest.suggest_rooms(valid, rooms, offers_base), kept)
+            chosen = booking.choose_offers(suggest.suggest_from_stock(valid, have), kept)
             return booking.book(chosen, requests, spark.read.parquet(table))
 
-        decisions = storage.staged(decide, spark, stage)
-        storage.append_new_stays(booking.accepted_as_stays(decisions), table)
+        with stages_removed(spark):
+            decisions = storage.staged(decide, spark, stage)
+            storage.append_new_stays(booking.accepted_as_stays(decisions), table)
 
     run_to_end(answers.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(sink))
     if not storage.holds_table(spark, f"{out}/decisions"):

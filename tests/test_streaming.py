@@ -136,3 +136,30 @@ def test_watermark_counts_close_hours_once(spark, tmp_path):
     assert ("CAS", 2, 1) in got
     assert ("AOB", 1, 2) in got or ("AOB", 1, 3) in got
     assert all(h != 20 for _, h, _ in got)  # the newest hour is still open
+
+
+def test_snapshots_keep_the_latest_values(spark, tmp_path):
+    from innkeep.streaming.common import current_values, write_batch
+
+    out = str(tmp_path)
+    latest = {}
+    for batch in range(7):
+        rows = [(k, 10 * batch + k) for k in range(batch % 3 + 1)]
+        latest.update(rows)
+        write_batch(spark.createDataFrame(rows, "k int, v int"), f"{out}/updates", batch)
+        got = current_values(spark, out, ["k"], merge_after=3)
+        assert {r.k: r.v for r in got.select("k", "v").collect()} == latest
+    assert sorted(os.listdir(f"{out}/snapshots"))[-2:] == ["batch_id=2", "batch_id=5"]
+
+
+def test_booking_leaves_no_intermediate_tables(spark, data_dir, tmp_path):
+    from innkeep.plans import jobs
+    from innkeep.session import checkpoint_root
+
+    base = os.path.join(data_dir, "sf0.001")
+    table = str(tmp_path / "stored")
+    load_table(spark, base, "reservations").write.parquet(table)
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.exists(root) else set()
+    assert jobs.book_and_append_job(spark, base, table=table, batch="b1").count() > 0
+    assert set(os.listdir(root)) == before
