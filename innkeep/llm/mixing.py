@@ -1,77 +1,136 @@
 """Sources interleaved by target weights, never more than a block away from them.
 
-Documents of a source form blocks.  A cycle of slots gives each source a whole
-number of them by its weight.  Within the cycle, each block may run from its
-release time and must run by its deadline, both following from the weight, and
-of the blocks that may run, the one with the earliest deadline does (Pfair
-scheduling).  The cycle repeats, so a document's place follows from its number
-within its source alone.  When a source runs out, the others keep their
-proportions, and every document has exactly one place.
+Documents of a source form blocks, one to a slot.  An ideal flow gives each
+source its exact weight at every moment, and what a source that has run out had
+goes to the others.  A block may run from the slot in which the flow begins it and
+must run by the slot in which the flow ends it; of the blocks that may run, the one
+with the earliest deadline does (Pfair scheduling).  What has run before a given
+slot follows from the flow alone, so stretches of slots are planned side by side.
+Every document has exactly one place.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Slots in a cycle; weights are rounded to whole slots.
-CYCLE = 1000
+from innkeep.session import cut_lineage
+
+# Slots planned together in one task.
+STRETCH = 50_000
+# Neighbouring blocks of a source whose slots are stored as one row at most.
+PIECE = 1024
 # Sources with a weight of their own at most; the others share one.
 SOURCES = 1000
 # Documents numbered together in one task.
 BUCKET_ROWS = 200_000
-
-
-def quotas(weights: dict[int, float], slots: int) -> dict[int, int]:
-    """Whole slots for each source, one at least, as near to the weights as they go."""
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (out[s] - exact[s], s))[: max(0, slots - sum(out.values()))]:
-        out[s] += 1
-    return out
-
-
-def cycle_slots(quota: dict[int, int]) -> dict[int, list[int]]:
-    """The slot of each source's blocks in one cycle: earliest deadline first among the released."""
-    slots = sum(quota.values())
-    released: dict[int, list[int]] = {}
-    for s, n in quota.items():
-        for j in range(n):
-            released.setdefault(j * slots // n, []).append(s)
-    out: dict[int, list[int]] = {s: [] for s in quota}
-    waiting: list[tuple[int, int]] = []
-    done = dict.fromkeys(quota, 0)
-    for slot in range(slots):
-        for s in released.get(slot, ()):
-            nth = done[s] + sum(1 for _, w in waiting if w == s)
-            heapq.heappush(waiting, (-(-(nth + 1) * slots // quota[s]), s))
-        _, s = heapq.heappop(waiting)
-        out[s].append(slot)
-        done[s] += 1
-    return out
-
-
-def schedule(blocks: dict[int, int], weights: dict[int, float]) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """``(source, first block, blocks, first slot, slots in a cycle, slots of its blocks)`` of each stretch of equal cycles."""
-    left, used, slot, out = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        quota = quotas({s: weights[s] for s in left}, max(CYCLE, len(left)))
-        cycles = min(left[s] // quota[s] for s in left)
-        if not cycles:  # one shorter cycle, in which the first source runs out
-            part = min(left[s] / quota[s] for s in left)
-            quota = {s: min(left[s], round(quota[s] * part)) for s in left}
-            quota, cycles = {s: n for s, n in quota.items() if n}, 1
-        places, length = cycle_slots(quota), sum(quota.values())
-        for s, n in quota.items():
-            out.append((s, used[s], n * cycles, slot, length, places[s]))
-            used[s] += n * cycles
-            left[s] -= n * cycles
-        left = {s: n for s, n in left.items() if n}
-        slot += length * cycles
-    return out
+# Plans of up to this many blocks are sent to every executor (about 64 MB); longer ones are joined by shuffle.
+BROADCAST_BLOCKS = 8_000_000
+# Amounts this near to a whole number of blocks are that number.
+_NEAR = 1e-6
+
+
+def _floor(x: np.ndarray) -> np.ndarray:
+    return np.floor(x + _NEAR).astype(np.int64)
+
+
+def _ceil(x: np.ndarray) -> np.ndarray:
+    return np.ceil(x - _NEAR).astype(np.int64)
+
+
+def _numbered(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Source and number of the blocks from ``first`` to ``stop`` (exclusive) of each source."""
+    count = stop - first
+    source = np.repeat(np.arange(len(count)), count)
+    return source, np.arange(len(source)) - np.repeat(np.cumsum(count) - count, count) + first[source]
+
+
+class Flow:
+    """The ideal flow of some sources' blocks by weight, and the slots that keep within one block of it."""
+
+    def __init__(self, blocks: list[int], weights: list[float]):
+        self.blocks, self.weights = np.array(blocks, np.float64), np.array(weights, np.float64)
+        self.slots = int(self.blocks.sum())
+        # The flow's own time, in which a source of weight w passes w blocks in each unit until it runs out.
+        ends = self.blocks / self.weights
+        order = np.argsort(ends)
+        speed = np.cumsum(self.weights[order][::-1])[::-1]
+        self.times = np.append(0.0, ends[order])
+        self.passed = np.append(0.0, np.cumsum(np.diff(self.times) * speed))
+
+    def amounts(self, slots: np.ndarray) -> np.ndarray:
+        """Blocks of each source (columns) that have passed when ``slots`` (rows) have."""
+        return np.minimum(self.blocks, np.interp(slots, self.passed, self.times)[:, None] * self.weights)
+
+    def reached(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The slots that have passed when ``block`` blocks of ``source`` have."""
+        return np.interp(block / self.weights[source], self.times, self.passed)
+
+    def before(self, slot: int) -> np.ndarray:
+        """How many blocks of each source run before ``slot``.
+
+        Blocks that the flow has ended by then do.  Of those it has only begun,
+        the ones with the earliest deadlines do, as far as the slots since their
+        release have room beside the blocks that must run there.
+        """
+        amount = self.amounts(np.array([slot]))[0]
+        whole = _floor(amount)
+        begun = np.flatnonzero(amount - whole > _NEAR)
+        missing = slot - int(whole.sum())
+        if not missing:
+            return whole
+        release, deadline = np.minimum(slot - 1, _floor(self.reached(begun, whole[begun]))), _ceil(self.reached(begun, whole[begun] + 1))
+        since, at = np.unique(release, return_inverse=True)
+        # Slots from each one on until `slot`, less the blocks that are released and must run there.
+        first = np.minimum(whole, _ceil(self.amounts(since[:1])[0]))
+        released = np.bincount(_floor(self.reached(*_numbered(first, whole))) - since[0], minlength=slot - since[0])
+        free = np.cumsum(1 - released[::-1])[::-1][: since[-1] - since[0] + 1]
+        room = np.minimum.reduceat(free, np.append(0, since[:-1] - since[0] + 1))
+        for k in np.argsort(deadline, kind="stable"):
+            if missing and room[: at[k] + 1].min() > 0:
+                room[: at[k] + 1] -= 1
+                whole[begun[k]] += 1
+                missing -= 1
+        return whole
+
+    def plan(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The source and the number within it of the block in each slot from ``low`` to ``high`` (exclusive)."""
+        first, stop = self.before(low), self.before(high)
+        source, block = _numbered(first, stop)
+        release, deadline = _floor(self.reached(source, block)), _ceil(self.reached(source, block + 1))
+        order = np.argsort(release, kind="stable")
+        coming = list(zip(release[order].tolist(), deadline[order].tolist(), order.tolist(), strict=True))
+        waiting: list[tuple[int, int]] = []
+        out, n = [], 0
+        for slot in range(low, high):
+            while n < len(coming) and (coming[n][0] <= slot or not waiting):
+                heapq.heappush(waiting, coming[n][1:])
+                n += 1
+            out.append(heapq.heappop(waiting)[1])
+        return source[out], block[out]
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], flow: Flow) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in batch.column("id").to_pylist():
+            source, block = flow.plan(low, min(flow.slots, low + STRETCH))
+            order = np.lexsort((block, source))
+            source, block = source[order], block[order]
+            begins = np.flatnonzero(np.diff(source, prepend=-1) | np.diff(block // PIECE, prepend=-1))
+            places = pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), pa.array(order + low, pa.int64()))
+            yield pa.record_batch([pa.array(source[begins], pa.int32()), pa.array(block[begins] // PIECE), pa.array(block[begins]), places], names=["flow_source", "piece", "first", "places"])
+
+
+def planned(spark: SparkSession, flow: Flow) -> DataFrame:
+    """The slots of all blocks: ``flow_source``, ``piece`` (of ``PIECE`` blocks), ``first`` block, and ``places`` from that block on."""
+    tasks = max(1, min(1000, -(-flow.slots // STRETCH)))
+    starts = spark.range(0, flow.slots, STRETCH, tasks)
+    return cut_lineage(starts.mapInArrow(lambda b: _pieces(b, flow), "flow_source int, piece long, first long, places array<long>"))
 
 
 def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", block: int = 16, power: float = 0.5) -> DataFrame:
@@ -111,15 +170,17 @@ def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, sour
     before = sizes.select("mix_source", "mix_bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("mix_before"))
     in_bucket = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_mark")
 
-    plan = schedule({s: -(-n // block) for s, n in rows.items()}, by_number)
-    stretches = spark.createDataFrame(plan, "mix_source int, first long, blocks long, slot long, length long, places array<int>")
+    names = sorted(rows)
+    flow = Flow([-(-rows[s] // block) for s in names], [by_number[s] for s in names])
+    order = spark.createDataFrame([(i, s) for i, s in enumerate(names)], "flow_source int, mix_source int")
+    places = planned(spark, flow).join(F.broadcast(order), "flow_source").drop("flow_source")
+    if flow.slots <= BROADCAST_BLOCKS:
+        places = F.broadcast(places)
     nth = F.col("mix_before") + F.row_number().over(in_bucket) - 1
     numbered = marked.join(before, ["mix_source", "mix_bucket"]).withColumn("mix_nth", nth).withColumn("mix_block", F.floor(F.col("mix_nth") / block))
     inside = F.col("mix_block") - F.col("first")
-    placed = numbered.join(F.broadcast(stretches), "mix_source").where((inside >= 0) & (inside < F.col("blocks")))
-    share = F.size("places")
-    slot = F.col("slot") + F.floor(inside / share) * F.col("length") + F.element_at("places", (inside % share + 1).cast("int"))
-    placed = placed.withColumn("mix_slot", slot.cast("long"))
+    placed = numbered.withColumn("piece", F.floor(F.col("mix_block") / PIECE)).join(places, ["mix_source", "piece"])
+    placed = placed.where((inside >= 0) & (inside < F.size("places"))).withColumn("mix_slot", F.element_at("places", (inside + 1).cast("int")))
     return placed.select("mix_row.*", "mix_slot", (F.col("mix_slot") * block + F.col("mix_nth") % block).alias("mix_position"))
 
 

@@ -2,36 +2,51 @@
 
 import random
 
-from innkeep.llm.mixing import cycle_slots, mixed_sources, quotas, schedule
+import numpy as np
 
+from innkeep.llm.mixing import Flow, mixed_sources
 
-def deviation(slots_of, weights, upto):
+
+def plan(flow, stretch):
+    """The source and block of every slot, planned in stretches on their own."""
+    parts = [flow.plan(low, min(flow.slots, low + stretch)) for low in range(0, flow.slots, stretch)]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def deviation(source, weights, upto):
     """The largest distance, in blocks, between what sources have had and what their weights say."""
-    total, worst = sum(weights.values()), 0
-    owner = {slot: s for s, slots in slots_of.items() for slot in slots}
-    had = dict.fromkeys(weights, 0)
-    for t in range(upto):
-        had[owner[t]] += 1
-        worst = max(worst, *(abs(had[s] - weights[s] / total * (t + 1)) for s in weights))
-    return worst
+    had = np.cumsum(source[:upto, None] == np.arange(len(weights)), axis=0)
+    return np.abs(had - np.arange(1, upto + 1)[:, None] * (np.array(weights) / sum(weights))).max()
 
 
-def test_a_cycle_stays_within_one_block():
+def test_sources_stay_within_one_block_of_their_weights():
     rng = random.Random(7)
-    for _ in range(60):
-        quota = {s: rng.choice([1, 2, 3, 7, 40, 133]) for s in range(rng.randint(1, 25))}
-        slots = cycle_slots(quota)
-        assert sorted(x for v in slots.values() for x in v) == list(range(sum(quota.values())))
-        assert deviation(slots, quota, sum(quota.values())) < 1
-
-
-def test_schedule_places_every_block_once():
-    blocks, weights = {0: 1, 1: 5000, 2: 321, 3: 1700, 4: 0}, {0: 0.2, 1: 5, 2: 3, 3: 1, 4: 9}
-    slots = []
-    for _, _, n, first, length, places in schedule(blocks, weights):
-        slots += [first + k // len(places) * length + places[k % len(places)] for k in range(n)]
-    assert sorted(slots) == list(range(sum(blocks.values())))
-    assert sum(quotas({1: 1e-9, 2: 1.0}, 1000).values()) in (1000, 1001)
+    for k in range(60):
+        weights = [rng.choice([1, 2, 3, 7, 40, 133, rng.random()]) for _ in range(rng.randint(1, 25))]
+        blocks = [int(w / sum(weights) * 3000) + rng.randint(1, 40) for w in weights]
+        source, block = plan(Flow(blocks, weights), [10_000, 100, 7][k % 3])
+        assert sorted(zip(source.tolist(), block.tolist())) == [(s, j) for s, n in enumerate(blocks) for j in range(n)]
+        runs_out = int(min(n / w for n, w in zip(blocks, weights)) * sum(weights))
+        assert deviation(source, weights, runs_out) < 1 + 1e-5
+
+
+def test_fractions_carry_over_long_tables():
+    weights = [19 / 2] + [1.0] * 19
+    source, _ = plan(Flow([100_000] + [10_600] * 19, weights), 50_000)
+    assert deviation(source, weights, 300_000) < 1 + 1e-5
+    weights = [n**0.5 for n in (10e6, 4e6, 2.5e6, 0.9e6, 0.3e6)]
+    source, _ = plan(Flow([62_500, 25_000, 15_625, 5_625, 1_875], weights), 20_000)
+    assert deviation(source, weights, int(1_875 / weights[4] * sum(weights))) < 1 + 1e-5
+
+
+def test_the_others_keep_their_weights_when_a_source_runs_out():
+    blocks, weights = [1, 5000, 321, 1700, 30], [0.2, 5, 3, 1, 9]
+    flow = Flow(blocks, weights)
+    source, _ = plan(flow, 500)
+    had = np.cumsum(source[:, None] == np.arange(5), axis=0)
+    assert np.abs(had - flow.amounts(np.arange(1, flow.slots + 1))).max() < 1 + 1e-5
+    middle = had[4000] - had[1000]
+    assert middle[0] == middle[4] == middle[2] == 0 and abs(middle[1] - 5 * middle[3]) <= 6
 
 
 def test_documents_follow_the_weights(spark):
