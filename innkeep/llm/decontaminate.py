@@ -4,7 +4,8 @@ Every text is read whole.  Wherever it has a word shingle that some item has,
 windows of that item's length slide over the place.  Each window gets a SimHash
 of its words; eight 8-bit blocks, each looked up with every single bit flipped,
 find all items whose fingerprint differs in at most 15 of 64 bits.  What is
-found is compared exactly, with shingles weighted by how few items share them.
+found is compared exactly, with shingles weighted by how few different items of
+the whole benchmark share them.
 Windows elsewhere share nothing with any item, so leaving them out loses nothing.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.graph import join_ids
-from innkeep.llm.words import rows_of_words, runs_of
+from innkeep.llm.words import mixed, rows_of_words, runs_of
 from innkeep.session import cut_lineage
 
 BLOCKS, RADIUS = 8, 15
@@ -36,9 +37,14 @@ def fingerprints(words: np.ndarray, length: int) -> np.ndarray:
 
 
 class Items:
-    """Shingles, weights and fingerprints of benchmark items, and their index of Hamming blocks."""
+    """Shingles and fingerprints of benchmark items, and their index of Hamming blocks.
 
-    def __init__(self, texts: list[tuple[int, str]], words: int):
+    ``common`` has the shingles that several items of the benchmark hold, in
+    order, and how many do.
+    """
+
+    def __init__(self, texts: list[tuple[int, str]], words: int, common: tuple[np.ndarray, np.ndarray]):
+        self.common, self.held = common
         self.ids, self.sets, self.lengths, prints = [], [], [], []
         column = pa.array([t for _, t in texts], pa.large_string())
         for row, hashes, _ in rows_of_words(column):
@@ -49,8 +55,7 @@ class Items:
                 prints.append(fingerprints(hashes, len(hashes))[0])
         self.lengths, self.prints = np.array(self.lengths, np.int64), np.array(prints, np.uint64)
         every = np.concatenate([*self.sets, np.zeros(0, np.uint64)])
-        self.shingles, held = np.unique(every, return_counts=True)
-        self.weights = 1.0 / held
+        self.shingles = np.unique(every)
         owner = np.repeat(np.arange(len(self.sets)), [len(s) for s in self.sets])
         order = np.argsort(every, kind="stable")
         self.owners, self.first = owner[order], np.searchsorted(every[order], self.shingles)
@@ -63,9 +68,11 @@ class Items:
                     self.blocks.setdefault((b, near), []).append(item)
 
     def weight(self, shingles: np.ndarray) -> float:
-        """Summed weight; a shingle that no item has counts 1."""
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return float(np.where(self.shingles[at] == shingles, self.weights[at], 1.0).sum())
+        """Summed weight; a shingle that one item has, or none, counts 1."""
+        if not len(self.common):
+            return float(len(shingles))
+        at = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+        return float(np.where(self.common[at] == shingles, 1.0 / self.held[at], 1.0).sum())
 
     def near(self, prints: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         """Windows and items of ``length`` words whose fingerprints differ in at most ``RADIUS`` bits."""
@@ -112,8 +119,28 @@ class Items:
         return best
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], words: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    index = Items(items, words)
+def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, hashes, _ in rows_of_words(batch.column("text")):
+            if len(hashes) >= words:
+                own = np.unique(runs_of(hashes, words))
+                item = np.full(len(own), mixed(own).sum(dtype=np.uint64))
+                yield pa.record_batch([pa.array(own.view(np.int64)), pa.array(item.view(np.int64))], names=["shingle", "item"])
+
+
+def common_shingles(items: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items hold, in order, and how many do; items with the same shingles are one."""
+    each = items.select("text").distinct().mapInArrow(lambda b: _shingles(b, words), "shingle long, item long").distinct()
+    rows = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1").toArrow()
+    shingles, held = rows["shingle"].to_numpy().view(np.uint64), rows["held"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], held[order]
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], words: int, similarity: float, common: tuple[np.ndarray, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    index = Items(items, words, common)
     for batch in batches:
         ids, rows = batch.column("doc_id").to_pylist(), []
         for row, hashes, _ in rows_of_words(batch.column("text")):
@@ -131,18 +158,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, sim
     window begins, counted from 0).  Texts without a match have no row.  Null
     and blank texts match nothing, nor do items of fewer than ``words`` words,
     which are phrases that any text may hold.  Items that repeat an ``item_id``
-    each count.  Other columns are ignored.
+    each count; an item that stands in the benchmark several times is found as if
+    it stood there once.  Other columns are ignored.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // PASS_BYTES + 1
+    common = common_shingles(items, words)
     found = []
     for part in range(passes):
         some = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()]  # one pass's share of the text
         if some or part == 0:
             found.append(
                 docs.select("doc_id", "text").mapInArrow(
-                    lambda b, some=some: _search(b, some, words, similarity), "doc_id long, item_id long, similarity double, first_word long"
+                    lambda b, some=some: _search(b, some, words, similarity, common), "doc_id long, item_id long, similarity double, first_word long"
                 )
             )
     return reduce(DataFrame.unionByName, found)

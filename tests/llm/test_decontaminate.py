@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from innkeep.llm import decontaminate
 from innkeep.llm.decontaminate import benchmark_matches, fingerprints, without_benchmark_texts
 from innkeep.llm.words import rows_of_words
 
@@ -66,6 +67,21 @@ def test_contaminated_texts_go(tables):
     assert benchmark_matches(docs.limit(0), bench).count() == 0
 
 
+def test_weights_hold_for_the_whole_benchmark(spark, monkeypatch):
+    rng = random.Random(8)
+    item, other = ([f"v{rng.randrange(10_000)}" for _ in range(50)] for _ in range(2))
+    other[:12] = item[:12]
+    changed = item[:25] + ["changed"] + item[26:]
+    docs = spark.createDataFrame([(1, " ".join(changed), 0), (2, " ".join(other), 0)], DOCS)
+    found = lambda items: {(r.doc_id, r.item_id): r.similarity for r in benchmark_matches(docs, spark.createDataFrame([(i, " ".join(t), 0) for i, t in items], BENCH)).collect()}
+    assert found([(1, item)]) == pytest.approx({(1, 1): 41 / 51})
+    assert found([(1, item), (2, item)]) == pytest.approx({(1, 1): 41 / 51, (1, 2): 41 / 51})
+    items = [(1, item), (2, item), (3, other), (4, changed[:40] + other[40:])]
+    whole = found(items)
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 100)
+    assert found(items) == pytest.approx(whole)
+
+
 def test_fingerprints_of_windows():
     import pyarrow as pa
 
