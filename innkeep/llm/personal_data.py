@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.llm.graph import join_ids
 from innkeep.llm.spans import Kind, joined, row_key, with_spans
 from innkeep.session import cut_lineage
 
@@ -70,10 +71,11 @@ def good_patterns(docs: DataFrame, found: DataFrame, rounds: int, least_words: i
     each = found.where(F.size("words") > 0).select(F.explode(F.transform("words", lambda w: F.struct(w["pattern"].alias("pattern"), w["word"].alias("word"), meets(w).alias("seed"))))
         .alias("w")).select("w.*").where("pattern != ''")
     edges = each.groupBy("pattern", "word").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("seed").cast("double")).alias("seed"))
-    wide = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("words")).where(F.col("words") >= least_words).select("pattern")
-    # How often each pattern's word is used at all: "the" comes before identifiers too, but seldom.
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
-    uses = texts.groupBy("pattern").agg(F.count(F.lit(1)).alias("uses")).join(wide, "pattern")
+    edges = cut_lineage(edges)
+    wide = cut_lineage(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("words")).where(F.col("words") >= least_words).select("pattern"))
+    # How often each pattern's word is used at all, in any text: "the" comes before identifiers too, but seldom.
+    texts = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
+    uses = join_ids(texts, wide, "pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("uses"))
     edges = cut_lineage(edges.join(uses, "pattern"))
     known = edges.select("word", F.col("seed").alias("score")).groupBy("word").agg(F.max("score").alias("score"))
     for _ in range(rounds):
