@@ -23,7 +23,7 @@ from innkeep.llm.words import SLICE_BYTES, mixed, text_bytes, word_hashes
 from innkeep.session import cut_lineage
 
 UNKNOWN = "und"
-# Training reads this many texts, evenly from all languages, and so many characters of each.
+# Training reads this many texts, or ``PARTS`` for each language if that is more, evenly from all languages, and so many characters of each.
 TEXTS, CHARACTERS = 2000, 600
 # Parts of a language that propose training texts each on their own.
 PARTS = 16
@@ -190,13 +190,19 @@ def held_out() -> Column:
 
 
 def training_texts(docs: DataFrame, texts: int = TEXTS, characters: int = CHARACTERS) -> list[tuple[str, str]]:
-    """``texts`` labelled texts at most, as many of one language as of another where there are enough, in an order that hashing gives."""
+    """Labelled texts of every language, as many of one as of another where there are enough, in an order that hashing gives.
+
+    There are ``texts`` at most, or ``PARTS`` for each language if that is more.
+    """
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
     mark = F.xxhash64("doc_id")
     # Each language is dealt into parts, so that most rows in one language aren't ranked in one task.
     part = F.pmod(F.xxhash64(mark), F.lit(PARTS))
     nth = F.row_number().over(Window.partitionBy("lang", "part").orderBy(mark, "doc_id"))
-    some = labelled.withColumn("part", part).withColumn("nth", nth).where(F.col("nth") <= -(-texts // PARTS) * 2).orderBy("nth", "lang", "part").limit(texts)
+    some = labelled.withColumn("part", part).withColumn("nth", nth).where(F.col("nth") <= -(-texts // PARTS) * 2)
+    # Room for the first text of each part, so that no language is left out.
+    texts = max(texts, PARTS * labelled.select("lang").distinct().count())
+    some = some.orderBy("nth", "part", "lang").limit(texts)
     some = cut_lineage(some.select("doc_id").distinct())
     rows = join_ids(docs.where("lang is not null").select("doc_id", "lang", F.left("text", F.lit(characters)).alias("text")), some, "doc_id")
     return [(r["lang"], r["text"] or "") for r in rows.orderBy(mark, "doc_id", "lang", "text").limit(texts).collect()]  # bounded by texts and characters
@@ -216,7 +222,7 @@ def text_languages(docs: DataFrame, texts: int = TEXTS) -> DataFrame:
     trained on), ``lang_pred`` and ``score`` (mean probability of that language
     over the text's words).  A null text, or one without a letter, is ``und``
     with score 0, and so is every text if none is labelled.  Training reads
-    ``texts`` texts at most; only ``text`` takes part in a prediction.
+    ``texts`` texts, or more if there are very many languages; only ``text`` takes part in a prediction.
     """
     labelled = training_texts(docs, texts)
     model = train(labelled) if labelled else None

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from innkeep.llm.language import in_known_language, text_languages
+from innkeep.llm.language import in_known_language, text_languages, training_texts
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tuu", "ne"], "bb": ["sch", "ung", "der", "ich", "ö"], "cc": ["ción", "ña", "os", "rre", "el"]}
 
@@ -43,6 +43,13 @@ def test_texts_in_no_language_go(table):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in table.collect()} - {900, 901, 902}
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, f"text {i}", f"l{i % 40:02}") for i in range(4000)] + [(5000, "rare", "zz"), (5001, "rare", "zz"), (5003, "rare", "zz")]
+    drawn = [language for language, _ in training_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 100)]
+    assert set(drawn) == {r[2] for r in rows}
+    assert max(drawn.count(f"l{k:02}") for k in range(40)) <= min(drawn.count(f"l{k:02}") for k in range(40)) + 4
+
+
 def test_no_labels_and_no_rows(table):
     assert {r.lang_pred for r in text_languages(table.where("lang is null")).collect()} == {"und"}
     assert text_languages(table.limit(0)).count() == 0
