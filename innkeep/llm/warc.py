@@ -246,7 +246,7 @@ class WarcWriter(DataSourceArrowWriter):
             "WARC-Record-ID": f"<{row.get('record_id') or uuid.uuid4().urn}>",
             "WARC-Date": self.date,
             # Blanks and control characters would end or bend a header line.
-            "WARC-Target-URI": target and "".join(quote(c) if c <= " " or "\x7f" <= c <= "\xa0" or c in "  " else c for c in target),
+            "WARC-Target-URI": target and "".join(quote(c) if c <= " " or "\x7f" <= c <= "\xa0" else c for c in target),
             "WARC-Payload-Digest": digest and "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
             "WARC-Refers-To": original and f"<{original}>",
             "WARC-Profile": original and "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
