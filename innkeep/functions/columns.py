@@ -113,3 +113,35 @@ def weekend_days(start, n_days) -> Column:
 def round_half_up_long(c, scale: int = 0) -> Column:
     """Round a decimal half away from zero (``round``, never banker's rounding) and type it BIGINT."""
     return F.round(_col(c), scale).cast("bigint")
+
+
+def _shift_right(value: Column, k: Column) -> Column:
+    return F.call_function("shiftright", value, k)
+
+
+def day_blocks(first, last) -> Column:
+    """The fewest aligned blocks of 1, 2, 4, ... days that make up the days ``first`` to ``last``.
+
+    An array of structs: ``level`` (the block has 2 to this power days) and
+    ``block`` (its number among those of its length).  Any range has at most
+    two blocks a level, so a range of n days takes about 2 log n entries where
+    a list of days takes n.  Empty when a day is null or ``last`` is before ``first``.
+    """
+    low, high = F.unix_date(_col(first)), F.unix_date(_col(last)) + 1
+
+    def at(k: Column) -> Column:
+        # What smaller blocks leave of the range, in blocks of this level: a, a + 1, ..., b - 1.
+        a, b = -_shift_right(-low, k), _shift_right(high, k)
+        entry = lambda block: F.struct(k.alias("level"), block.alias("block"))
+        odd_a, odd_b = F.pmod(a, F.lit(2)) == 1, F.pmod(b, F.lit(2)) == 1
+        return F.array(F.when(odd_a & (a < b), entry(a)), F.when(odd_b & (a + odd_a.cast("int") < b), entry(b - 1)))
+
+    levels = F.sequence(F.lit(0), F.floor(F.log2(high - low)).cast("int"))
+    return F.when(low < high, F.array_compact(F.flatten(F.transform(levels, at)))).otherwise(F.array().cast("array<struct<level:int,block:int>>"))
+
+
+def blocks_around(day, levels) -> Column:
+    """The aligned blocks that hold ``day``, one for each of ``levels``, as in ``day_blocks``; empty for a null day."""
+    number = F.unix_date(_col(day))
+    blocks = F.transform(_col(levels), lambda k: F.struct(k.alias("level"), _shift_right(number, k).alias("block")))
+    return F.when(number.isNotNull(), blocks).otherwise(F.array().cast("array<struct<level:int,block:int>>"))
