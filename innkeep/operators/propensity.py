@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.columns import parse_count
 from innkeep.operators.booking import latest_answers
 from innkeep.operators.requests import clean_requests
+from innkeep.session import cut_lineage
 
 HOLD_OUT_MOD = 10
 FEATURES = [
@@ -83,7 +84,7 @@ def confirm_propensity(raw_requests: DataFrame, choices: DataFrame, seed: int =
     ``quality``: one row with the held-out ``auc``, ``mean_p`` and
     ``share_confirmed`` and the number of held-out requests.
     """
-    data = confirm_features(raw_requests, choices).cache()
+    data = cut_lineage(confirm_features(raw_requests, choices))
     held = F.col("request_id") % HOLD_OUT_MOD == 0
     train = data.where(F.col("label").isNotNull() & ~held)
     model = Pipeline(

@@ -90,6 +90,12 @@ def load_store_job(spark, base, database: str | None = None, quarantine: str | N
     return storage.load_store(rooms, res, legacy, database or folder.rsplit("/", 1)[1].replace("-", "_"), quarantine or folder)
 
 
+def load_monthly_exports_job(spark, base, target: str | None = None):
+    """Load the stays as monthly exports, one after another, into a stored table under ``target``."""
+    res, rooms = _t(spark, base, "reservations", "rooms")
+    return storage.load_monthly_exports(res, rooms, target or fresh_folder(spark, "exports"))
+
+
 def reconcile_seed_source_job(spark, base):
     return reconcile.reconcile_seed_source(*_t(spark, base, "legacy_reservations", "reservations"))
 
@@ -397,7 +403,8 @@ def book_and_append_job(spark, base, table: str | None = None, batch: str | None
     table, in a fresh folder.  The decisions of a batch are staged under the
     table's folder, so re-running the batch reuses them and appends nothing
     twice.  A stored table therefore needs a ``batch`` name of its own for each
-    set of answers.
+    set of answers.  Batches may be booked at the same time: each has its own
+    range of codes, but none sees the bookings of one that has not ended.
     """
     if table is not None and batch is None:
         raise ValueError("name the batch of answers to book into a stored table")
@@ -407,9 +414,12 @@ def book_and_append_job(spark, base, table: str | None = None, batch: str | None
         res.write.parquet(table)
     stage = f"{table.rstrip('/')}_staging/{batch or 'first'}"
 
+    def reserve(after: int, n: int) -> int:
+        return storage.reserve_codes(spark, f"{table.rstrip('/')}_codes", after, n)
+
     def decide():
         stored = spark.read.parquet(table)
-        return booking.book(_chosen(spark, base), clean_requests(raw), stored)
+        return booking.book(_chosen(spark, base), clean_requests(raw), stored, reserve)
 
     with stages_removed(spark):
         decisions = storage.staged(decide, spark, stage)

@@ -25,7 +25,7 @@ from innkeep.functions.columns import round_half_up_long
 from innkeep.operators import booking, suggest
 from innkeep.operators.requests import CLEAN_REQUEST_COLUMNS, type_requests
 from innkeep.plans import storage
-from innkeep.session import fresh_folder, stages_removed
+from innkeep.session import cut_lineage, fresh_folder, stages_removed
 from innkeep.sources.tables import RESERVATION_COLUMNS, load_table
 from innkeep.streaming.common import current_values, read_batches, run_to_end, stream_table, use_rocksdb_state, write_batch
 
@@ -59,7 +59,8 @@ def stream_clean_requests(spark: SparkSession, base: str, target: str | None = N
 
 
 def _hourly_counts(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("pref_room", F.date_trunc("hour", "received_at").alias("hour")).agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)  # in UTC, whatever the session's time zone
+    return requests.groupBy("pref_room", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_requests")
     )
 
@@ -171,7 +172,7 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
     if not storage.holds_table(spark, table):
         load_table(spark, base, "reservations").write.mode("append").parquet(table)
     have = suggest.stock(load_table(spark, base, "rooms"), load_table(spark, base, "reservations"))
-    requests = type_requests(load_table(spark, base, "booking_requests").dropDuplicates(["request_id"]))
+    requests = cut_lineage(type_requests(load_table(spark, base, "booking_requests").dropDuplicates(["request_id"])))
     answers = stream_table(spark, base, "booking_choices", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -184,7 +185,7 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
                 kept = kept.join(done, "request_id", "left_anti")
             valid = requests.where(F.col("reject_reason").isNull()).join(kept.select("request_id"), "request_id", "left_semi")
             chosen = booking.choose_offers(suggest.suggest_from_stock(valid, have), kept)
-            return booking.book(chosen, requests, spark.read.parquet(table))
+            return booking.book(chosen, requests, spark.read.parquet(table), lambda after, n: storage.reserve_codes(spark, f"{out}/codes", after, n))
 
         with stages_removed(spark):
             decisions = storage.staged(decide, spark, stage)
