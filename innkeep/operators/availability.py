@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,29 +83,46 @@ def taken_windows(wanted: DataFrame, res: DataFrame, mode: str = "endpoint") ->
     return days.join(stay_block_days(res, mode), ["room_code", "day"], "left_semi").drop("day").distinct()
 
 
-def _windows_and_gaps(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct windows with the ``day`` to look them up on, and every room's free gap on those days.
+class Gaps(NamedTuple):
+    """When every room is free: ``by_day`` holds ``room_code``, ``day`` and ``gap_hi``, the last free day from ``day`` on.
 
-    For every room, the blocking days split the calendar into free gaps; a
-    window is free in a room when its last tested day stays in the gap that
-    holds its first day.  Before the first and after the last stored day the
-    gaps no longer change, so windows that begin there are looked up on the
-    nearest day of that kind, and gaps are only written out for the stored span.
+    Before the first and after the last stored day the gaps no longer change, so
+    ``by_day`` ends one day outside of them (``lo`` and ``hi``), and other days are
+    looked up on the nearer end.  Days on which a room is blocked have no row.
     """
+
+    by_day: DataFrame
+    lo: Column
+    hi: Column
+
+    def lookup(self, day) -> Column:
+        """The day of ``by_day`` that tells when a window from ``day`` on is free."""
+        return F.least(F.greatest(day, self.lo), self.hi)
+
+
+def free_gaps(rooms: DataFrame, res: DataFrame, mode: str) -> Gaps:
+    """The free gaps of every catalogue room between the days on which the stays ``res`` block it."""
     first, last = stored_span(res)
     lo, hi = F.date_sub(first, 1), F.date_add(last, 1)
-    windows = windows.select("start_date", "end_date").distinct()
-    windows = windows.select(
-        "start_date", "end_date", last_tested("start_date", "end_date", mode).alias("test_end"), F.least(F.greatest("start_date", lo), hi).alias("day")
-    )
     cat = rooms.select("room_code").distinct()
     block = stay_block_days(res, mode).join(cat, "room_code", "left_semi")
     following = block.select("room_code", F.date_add("day", 1).alias("gap_lo"), F.lead("day").over(_by_room()).alias("next_day"))
     opening = cat.join(block.groupBy("room_code").agg(F.min("day").alias("next_day")), "room_code", "left").select("room_code", lo.alias("gap_lo"), "next_day")
     gap_hi = F.coalesce(F.date_sub("next_day", 1), F.lit(dt.date(9999, 12, 31)))
     gaps = opening.unionByName(following).select("room_code", "gap_lo", gap_hi.alias("gap_hi"))
-    by_day = gaps.select("room_code", "gap_hi", F.explode(days_within(F.col("gap_lo"), F.col("gap_hi"), (lo, hi))).alias("day"))
-    return windows, by_day.join(windows.select("day").distinct(), "day", "left_semi")
+    return Gaps(gaps.select("room_code", "gap_hi", F.explode(days_within(F.col("gap_lo"), F.col("gap_hi"), (lo, hi))).alias("day")), lo, hi)
+
+
+def _windows_and_gaps(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct windows with the ``day`` to look them up on, and every room's free gap on those days.
+
+    A window is free in a room when its last tested day stays in the gap that
+    holds its first day.
+    """
+    gaps = free_gaps(rooms, res, mode)
+    windows = windows.select("start_date", "end_date").distinct()
+    windows = windows.select("start_date", "end_date", last_tested("start_date", "end_date", mode).alias("test_end"), gaps.lookup("start_date").alias("day"))
+    return windows, gaps.by_day.join(windows.select("day").distinct(), "day", "left_semi")
 
 
 def available_rooms(windows: DataFrame, rooms: DataFrame, res: DataFrame, mode: str = "endpoint") -> DataFrame:
