@@ -25,7 +25,7 @@ from innkeep.session import cut_lineage
 STRETCH = 50_000
 # Neighbouring blocks of a source whose slots are stored as one row at most.
 PIECE = 1024
-# Sources with a weight of their own at most; the others share one.
+# Sources without a given weight that take part by themselves at most; the others form a bundle.
 SOURCES = 1000
 # Documents numbered together in one task.
 BUCKET_ROWS = 200_000
@@ -137,41 +137,56 @@ def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, sour
     """``docs`` with their places in a mixture of sources that follows ``weights``.
 
     Adds ``mix_slot`` (the block's place) and ``mix_position`` (the document's;
-    sort by it to read the mixture).  At every slot, each source has had less
+    sort by it to read the mixture), in place of columns of these names.  At every slot, each source has had less
     than one block of ``block`` documents more or fewer than its weight says, as
     long as none has run out; from then on this holds among the rest.  Within a
     source, documents come in an order that hashing their columns gives.
 
     Without ``weights``, a source weighs as its number of documents to
-    ``power``, which brings small sources forward.  Sources that ``weights``
-    doesn't name, null ones and all beyond the ``SOURCES`` largest are one
-    source together, with their average document's weight or the least given.
+    ``power``, which brings small sources forward.  Null counts as a source.
+    Sources that ``weights`` doesn't name get the least weight given together, and
+    share it in the same way.  Those beyond the ``SOURCES`` largest run as a bundle,
+    in which each stays within a block of its own weight as well.
     """
-    spark, name = docs.sparkSession, F.col(source).cast("string")
-    counts = docs.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    if weights is None:
-        largest = counts.where("name is not null").orderBy(F.desc("n"), "name").limit(SOURCES).collect()  # bounded by SOURCES
-        weights = {r["name"]: r["n"] ** power for r in largest}
-    given = {n: w for n, w in weights.items() if w > 0}
-    numbers = spark.createDataFrame([(n, i + 1) for i, n in enumerate(sorted(given))], "name string, mix_source int")
-    by_number = {0: min(given.values(), default=1.0)} | {i + 1: given[n] for i, n in enumerate(sorted(given))}
-
-    number = F.coalesce("mix_source", F.lit(0))
-    per_source = counts.join(F.broadcast(numbers), "name", "left").groupBy(number.alias("s")).agg(F.sum("n").alias("n")).collect()  # one row for each weight
-    rows = {r["s"]: r["n"] for r in per_source}
-    buckets = sum(rows.values()) // BUCKET_ROWS + 16
+    spark = docs.sparkSession
+    # A key that is never null, also for null sources.
+    key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    counts = cut_lineage(docs.groupBy(key.alias("mix_key")).agg(F.count(F.lit(1)).alias("n")))
+    given = {f"={name}": float(w) for name, w in (weights or {}).items() if w > 0}
+    named = spark.createDataFrame(list(given.items()), "mix_key string, weight double")
+    others = counts.join(F.broadcast(named), "mix_key", "left_anti").withColumn("share", F.pow("n", F.lit(power)))
+    shares, rest = others.agg(F.sum("share"), F.sum("n")).first()
+    scale = min(given.values()) / shares if given and shares else 1.0
+    sources = [(r["mix_key"], r["n"], r["weight"]) for r in counts.join(F.broadcast(named), "mix_key").collect()]  # one row for each weight
+    for r in others.orderBy(F.desc("n"), "mix_key").limit(SOURCES).collect():  # bounded by SOURCES
+        sources.append((r["mix_key"], r["n"], scale * r["share"]))
+        rest, shares = rest - r["n"], shares - r["share"]
+    numbers = spark.createDataFrame([(k, i + 1) for i, (k, _, _) in enumerate(sources)], "mix_key string, mix_source int")
+    rows = {i + 1: (n, w) for i, (_, n, w) in enumerate(sources)}
+    buckets = sum(n for n, _ in rows.values()) // BUCKET_ROWS + 16
 
     # The row travels as one value, so that its own column names can't clash with those used here.
-    packed = docs.select(F.struct(*docs.columns).alias("mix_row"), name.alias("name")).join(F.broadcast(numbers), "name", "left")
-    marked = packed.select("mix_row", number.alias("mix_source"), F.xxhash64("mix_row").alias("mix_mark"))
-    marked = marked.withColumn("mix_bucket", F.pmod("mix_mark", F.lit(buckets)))
+    packed = docs.select(F.struct(*docs.columns).alias("mix_row"), key.alias("mix_key")).join(F.broadcast(numbers), "mix_key", "left")
+    packed = packed.withColumn("mix_mark", F.xxhash64("mix_row"))
+    marked = packed.where("mix_source is not null").select(
+        "mix_row", "mix_source", "mix_mark", F.lit(0.0).alias("mix_time"), F.pmod("mix_mark", F.lit(buckets)).alias("mix_bucket")
+    )
+    if rest:
+        rows[0] = (rest, scale * shares)
+        own = Window.partitionBy("mix_key")  # at most one row in SOURCES
+        phase = (F.pmod(F.xxhash64("mix_key"), F.lit(1 << 20)) + 0.5) / (1 << 20)
+        time = (F.row_number().over(own.orderBy("mix_mark")) - 1 + phase) / F.pow(F.count(F.lit(1)).over(own), F.lit(power))
+        bundled = packed.where("mix_source is null").select("mix_row", F.lit(0).alias("mix_source"), "mix_mark", time.alias("mix_time"))
+        # In a unit of time, as many documents pass as all weights together say, or fewer.
+        bundled = bundled.withColumn("mix_bucket", F.floor(F.col("mix_time") * shares / BUCKET_ROWS))
+        marked = marked.unionByName(bundled)
     sizes = marked.groupBy("mix_source", "mix_bucket").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("mix_source", "mix_bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("mix_before"))
-    in_bucket = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_mark")
+    in_bucket = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_time", "mix_mark")
 
     names = sorted(rows)
-    flow = Flow([-(-rows[s] // block) for s in names], [by_number[s] for s in names])
+    flow = Flow([-(-rows[s][0] // block) for s in names], [rows[s][1] for s in names])
     order = spark.createDataFrame([(i, s) for i, s in enumerate(names)], "flow_source int, mix_source int")
     places = planned(spark, flow).join(F.broadcast(order), "flow_source").drop("flow_source")
     if flow.slots <= BROADCAST_BLOCKS:
@@ -181,7 +196,8 @@ def mixed_sources(docs: DataFrame, weights: dict[str, float] | None = None, sour
     inside = F.col("mix_block") - F.col("first")
     placed = numbered.withColumn("piece", F.floor(F.col("mix_block") / PIECE)).join(places, ["mix_source", "piece"])
     placed = placed.where((inside >= 0) & (inside < F.size("places"))).withColumn("mix_slot", F.element_at("places", (inside + 1).cast("int")))
-    return placed.select("mix_row.*", "mix_slot", (F.col("mix_slot") * block + F.col("mix_nth") % block).alias("mix_position"))
+    kept = [F.col("mix_row")[c].alias(c) for c in docs.columns if c not in ("mix_slot", "mix_position")]
+    return placed.select(*kept, "mix_slot", (F.col("mix_slot") * block + F.col("mix_nth") % block).alias("mix_position"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

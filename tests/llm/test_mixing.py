@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from innkeep.llm import mixing
 from innkeep.llm.mixing import Flow, mixed_sources
 
 
@@ -60,3 +61,26 @@ def test_documents_follow_the_weights(spark):
     assert abs(early.count("s1") - 2 * early.count("s2")) <= 12 and abs(early.count("big") - early.count("s0")) <= 8
     assert mixed_sources(docs.limit(0)).count() == 0
     assert mixed_sources(docs).count() == len(rows)
+
+
+def test_small_sources_keep_their_weights_in_any_number(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SOURCES", 10)
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 500)
+    # 300 equal sources, of which 10 take part by themselves, and one that weighs as much as four of them.
+    rows = [(i, f"s{i % 300}", 7) for i in range(9000)] + [(9000 + i, None, 7) for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, mix_slot int")
+    out = sorted(mixed_sources(docs, block=4).collect(), key=lambda r: r.mix_position)
+    assert sorted(r.doc_id for r in out) == sorted(r[0] for r in rows) and len({r.mix_position for r in out}) == len(rows)
+    had = dict.fromkeys({r[1] for r in rows}, 0)
+    for k, r in enumerate(out[:7000], 1):
+        had[r.source] += 1
+        if k % 500 == 0:
+            assert all(abs(n - k * (4 if s is None else 1) / 304) <= 8 for s, n in had.items())
+    assert had[None] > 80
+
+
+def test_sources_without_a_given_weight_share_the_least(spark):
+    docs = spark.createDataFrame([(i, "abcd"[i % 4]) for i in range(4000)], "doc_id long, source string")
+    out = sorted(mixed_sources(docs, {"a": 4.0, "b": 2.0}, block=2).collect(), key=lambda r: r.mix_position)[:1600]
+    had = [sum(r.source == s for r in out) for s in "abcd"]
+    assert np.abs(np.array(had) - [800, 400, 200, 200]).max() <= 4
