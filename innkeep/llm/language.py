@@ -1,7 +1,9 @@
 """Languages of texts through a linear-chain conditional random field over their words.
 
 Each word is described by its first and last letters, its letter trigrams and
-its entry in a lexicon learned with the rest; learned transitions say how likely
+its entry in a lexicon learned with the rest.  Words of over ``LONGEST`` bytes, as whole
+sentences are in scripts without spaces, are read in pieces, so that every letter of a
+text counts.  Learned transitions say how likely
 the language stays or changes from word to word.  Forward-backward gives every
 word's probability of each language, also where a text changes its language, and
 a text gets the language that most of it is in.
@@ -23,10 +25,13 @@ from innkeep.llm.words import SLICE_BYTES, mixed, text_bytes, word_hashes
 from innkeep.session import cut_lineage
 
 UNKNOWN = "und"
-# Training reads this many texts, or ``PARTS`` for each language if that is more, evenly from all languages, and so many characters of each.
-TEXTS, CHARACTERS = 2000, 600
+# Training reads this many texts, or ``PARTS`` for each language if that is more, evenly from all languages, and so many characters of each,
+# from as many places.
+TEXTS, CHARACTERS, PLACES = 2000, 600, 4
 # Parts of a language that propose training texts each on their own.
 PARTS = 16
+# Bytes of a word from which on the rest is read as another word.
+LONGEST = 12
 # Words that one chain covers; longer texts are labelled in several.
 CHAIN = 128
 
@@ -34,7 +39,7 @@ _GAPS = np.ones(256, bool)
 _GAPS[65:91] = _GAPS[97:123] = _GAPS[128:] = False
 _SMALL = np.arange(256, dtype=np.uint64)
 _SMALL[65:91] += np.uint64(32)
-_TRIGRAMS, _AFFIX = 8, 4
+_TRIGRAMS, _AFFIX = LONGEST, 4  # a piece ends with a whole character, up to two bytes later
 _TABLE = 1 << 15
 
 
@@ -77,7 +82,7 @@ def scored(weights: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of the distinct words of some rows, which of them each word is, and the first word of each row."""
-    hashes, at, first = word_hashes(data, ends, _GAPS)
+    hashes, at, first = word_hashes(data, ends, _GAPS, LONGEST)
     if not len(at):
         return np.zeros((0, 2 * _AFFIX + _TRIGRAMS + 1), np.int64), at, first
     size = np.add.reduceat((~_GAPS[data[at[0] : int(ends[-1])]]).astype(np.int64), at - at[0])
@@ -189,6 +194,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def _excerpt(characters: int) -> Column:
+    """A text of up to so many characters, or as many from ``PLACES`` places that hashing picks along the text."""
+    size = characters // PLACES
+    stretch = (F.length("text") - size) / PLACES
+    at = lambda k: F.floor(stretch * (k + F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1024)) / 1024)).cast("int") + 1
+    places = F.concat_ws(" ", *[F.substring("text", at(k), F.lit(size)) for k in range(PLACES)])
+    return F.when(F.length("text") <= characters, F.col("text")).otherwise(places)
+
+
 def training_texts(docs: DataFrame, texts: int = TEXTS, characters: int = CHARACTERS) -> list[tuple[str, str]]:
     """Labelled texts of every language, as many of one as of another where there are enough, in an order that hashing gives.
 
@@ -204,7 +218,7 @@ def training_texts(docs: DataFrame, texts: int = TEXTS, characters: int = CHARAC
     texts = max(texts, PARTS * labelled.select("lang").distinct().count())
     some = some.orderBy("nth", "part", "lang").limit(texts)
     some = cut_lineage(some.select("doc_id").distinct())
-    rows = join_ids(docs.where("lang is not null").select("doc_id", "lang", F.left("text", F.lit(characters)).alias("text")), some, "doc_id")
+    rows = join_ids(docs.where("lang is not null").select("doc_id", "lang", _excerpt(characters).alias("text")), some, "doc_id")
     return [(r["lang"], r["text"] or "") for r in rows.orderBy(mark, "doc_id", "lang", "text").limit(texts).collect()]  # bounded by texts and characters
 
 

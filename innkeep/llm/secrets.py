@@ -95,9 +95,11 @@ def mask_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
         return F.when(s["start"] >= a["at"], fresh).otherwise(inside)
 
     masked = F.aggregate("live_spans", start, hide, lambda a: F.concat(a["out"], F.substr("text", (a["at"] + 1).cast("int"))))
-    columns = [F.length("masked_text").cast(t).alias(c) if c == "n_chars" else F.col("masked_text").alias(c) if c == "text" else F.col(c) for c, t in docs.dtypes]
-    joined_docs = join_ids(docs.withColumn("row", row_key()), spans, "row", "left")
-    return joined_docs.withColumn("masked_text", F.when(F.col("live_spans").isNull(), F.col("text")).otherwise(masked)).select(columns)
+    own = F.col("kept")  # the row travels as one value, so that its own column names can't clash with those used here
+    columns = [F.length("masked_text").cast(t).alias(c) if c == "n_chars" else F.col("masked_text").alias(c) if c == "text" else own[c].alias(c) for c, t in docs.dtypes]
+    packed = docs.select(F.struct(*docs.columns).alias("kept"), "text", row_key().alias("row"))
+    found = join_ids(packed, spans, "row", "left")
+    return found.withColumn("masked_text", F.when(F.col("live_spans").isNull(), F.col("text")).otherwise(masked)).select(columns)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,10 +47,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), ends
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _BLANK, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first byte of each word, and the number of the first word of each row (one more entry than rows).
 
-    ``gaps`` says for each byte value whether it parts words.
+    ``gaps`` says for each byte value whether it parts words.  With ``longest``, words
+    of more bytes are parted too, at the first character from each multiple of it on.
     """
     low, high = int(ends[0]), int(ends[-1])
     data, ends = data[low:high], ends - low
@@ -62,6 +63,14 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _BLANK) -
     at = np.flatnonzero(first)
     if not len(at):
         return np.zeros(0, np.uint64), at, np.zeros(len(ends), np.int64)
+    if longest and (long := np.diff(at, append=len(data)) > longest).any():
+        sizes = np.diff(at, append=len(data))[long]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        byte = within + np.repeat(at[long], sizes)
+        begins = ~blank[byte] & ((data[byte] & 0xC0) != 0x80)  # characters of long words
+        byte, within = byte[begins], within[begins]
+        first[byte[1:][(within[1:] // longest != within[:-1] // longest) & (within[1:] > 0)]] = True
+        at = np.flatnonzero(first)
     place = np.arange(at[0], len(data), dtype=np.int64)
     place -= np.repeat(at, np.diff(at, append=len(data)))
     far = place >> 12

@@ -53,3 +53,13 @@ def test_every_language_is_learned(spark):
 def test_no_labels_and_no_rows(table):
     assert {r.lang_pred for r in text_languages(table.where("lang is null")).collect()} == {"und"}
     assert text_languages(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("opening", ["", "同じ始"])
+def test_scripts_without_spaces_are_read_to_the_end(spark, opening):
+    # Two invented languages of one script, which differ in how often they use its signs.
+    rng, signs = random.Random(6), [chr(0x4E00 + k) for k in range(300)]
+    use = {"xx": signs[:200], "yy": signs[100:]}
+    rows = [(i, opening + "".join(rng.choice(use[k]) for _ in range(rng.choice([20, 80, 700]))), k) for i in range(800) for k in [rng.choice(["xx", "yy"])]]
+    found = text_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("held_out").collect()
+    assert sum(r.lang_pred == rows[r.doc_id][2] for r in found) >= 0.95 * len(found)
