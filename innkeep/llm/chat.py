@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.llm.spans import running_sums
@@ -12,6 +12,16 @@ TURNS, MESSAGES = 256, 256
 NARRATOR = "system"
 
 
+def _plain(text: Column) -> Column:
+    """A text in which nothing reads as the beginning of a mark: ``<|`` gets a backslash inside, and any it has one more."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def _plain_name(name: Column) -> Column:
+    """A name that can't end its mark either: ``|>`` gets a backslash inside in the same way."""
+    return F.regexp_replace(_plain(name), r"\|(\\*)>", r"|\\$1>")
+
+
 def perspectives(conversations: DataFrame, turns: int = TURNS, messages: int = MESSAGES) -> DataFrame:
     """Every conversation rendered once for each of its speakers, who is the assistant in it.
 
@@ -23,6 +33,10 @@ def perspectives(conversations: DataFrame, turns: int = TURNS, messages: int = M
     ``learn`` holds ``(start, end)``, in code points, of what the assistant
     says with its end mark: the loss mask.
 
+    What people write can't pass for a mark: ``<|`` in messages and names becomes
+    ``<\\|``, as ``|>`` in names becomes ``|\\>``, with one more backslash where there
+    are some already.  Taking one away from each gives the original back.
+
     The role ``system`` belongs to nobody and stays as it is in every rendering.
     A message without a speaker is a user's without a name; null texts are
     empty; messages that repeat each other wholly are one; those without a turn
@@ -48,9 +62,9 @@ def perspectives(conversations: DataFrame, turns: int = TURNS, messages: int = M
         F.when(mine(m), "<|assistant|>\n")
         .when(m["role"].isNull(), "<|user|>\n")
         .when(m["role"] == NARRATOR, f"<|{NARRATOR}|>\n")
-        .otherwise(F.concat(F.lit("<|user:"), m["role"], F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user:"), _plain_name(m["role"]), F.lit("|>\n")))
     )
-    body = lambda m: F.concat(m["text"], F.lit("<|end|>\n"))
+    body = lambda m: F.concat(_plain(m["text"]), F.lit("<|end|>\n"))
     rendered = pieces.join(speakers, "conv_id").withColumn(
         "lines", F.transform("said", lambda m: F.struct(mine(m).alias("mine"), head(m).alias("head"), body(m).alias("body")))
     )
