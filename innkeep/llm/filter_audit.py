@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 # Bytes of text in one range, and in one task's first trie.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES, TRIE_BYTES = 1 << 20, 32 << 20
 # Ranges widen so that no more prefixes of one length than this are too heavy (each is 8 bytes in every task).
 HEAVY_PREFIXES = 1_000_000
 # Bytes of text sent on together.
@@ -155,7 +155,7 @@ def _first_tries(batches: Iterator[pa.RecordBatch], heavy: np.ndarray) -> Iterat
         for key, part, text, range_key in zip(batch.column("doc_id").to_pylist(), batch.column("part").to_pylist(), batch.column("text"), chosen):
             text = text.as_py()
             yield from _settled(trie.insert(text, np.inf if key is None else key, (part, text_mask(text), range_key)))
-            if trie.size > RANGE_BYTES:
+            if trie.size > TRIE_BYTES:
                 yield from passed_on()
                 trie = TextTrie()
     yield from passed_on()

@@ -60,9 +60,10 @@ def invented(seed, n=150):
     return rows + [rows[3], rows[3], (None, "abc", "en"), (None, "abc", "en"), (None, "alone", "de")]
 
 
-@pytest.mark.parametrize("limit", [32 << 20, 600])
+@pytest.mark.parametrize("limit", [1 << 20, 600])
 def test_every_order_equals_filtering_one_by_one(spark, monkeypatch, limit):
     monkeypatch.setattr(filter_audit, "RANGE_BYTES", limit)  # the small limit gives many ranges and many tries
+    monkeypatch.setattr(filter_audit, "TRIE_BYTES", limit)
     rows = invented(limit)
     labels = [(i, i % 2, i % 5 == 0) for i in range(0, 140, 3)] + [(6, None, None), (6, 1, 0)]
     labels = [(a, b, None if c is None else int(c)) for a, b, c in labels]
