@@ -12,9 +12,10 @@ stays, then joins the result to the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.operators.ranking import rank_within
 from innkeep.operators.stays import ROOM_ATTRIBUTES, as_date, distinct_stays
 
 POPULARITY_DAYS = 180
@@ -131,6 +132,52 @@ def room_report(rooms: DataFrame, res: DataFrame, as_of, how: str = "inner", day
     )
 
 
+def room_reports_by_day(rooms: DataFrame, res: DataFrame, first, last, days: int = POPULARITY_DAYS) -> DataFrame:
+    """The room report (``how='inner'``) of every day from ``first`` to ``last``, with each room's ``place`` in it.
+
+    The stays are read once.  Each stay changes its room's metrics on three days
+    only: when it counts as completed, when it becomes the latest to have ended,
+    and when its arrival is no longer ahead.  Running values over those changes
+    give every day's metrics, so the work doesn't grow with stays times days.
+    """
+    lo, hi = as_date(first), as_date(last)
+    change = lambda day, nights=None, left=None, arrival=None: F.struct(
+        day.alias("as_of"),
+        (F.lit(None).cast("long") if nights is None else nights.cast("long")).alias("nights"),
+        (F.lit(None).cast("long") if left is None else left).alias("left"),
+        (F.lit(None).cast("date") if arrival is None else arrival).alias("arrival"),
+    )
+    dated = F.col("check_in").isNotNull() & F.col("check_out").isNotNull()
+    packed = F.unix_date("check_out").cast("long") * _PACK + (_nights() + _PACK // 2)
+    changes = F.array(
+        F.when(dated, change(F.greatest(F.date_add(F.greatest("check_in", "check_out"), 1), lo), nights=_nights())),
+        F.when(dated, change(F.greatest(F.date_add("check_out", 1), lo), left=packed)),
+        F.when(F.col("check_in").isNotNull(), change(F.least(F.date_sub("check_in", 2), hi), arrival=F.col("check_in"))),
+    )
+    changed = (
+        distinct_stays(res)
+        .join(rooms.select("room_code"), "room_code", "left_semi")
+        .select("room_code", F.explode(F.array_compact(changes)).alias("c"))
+        .select("room_code", "c.*")
+        .where(F.col("as_of").between(lo, hi))
+        .groupBy("room_code", "as_of")
+        .agg(F.sum("nights").alias("nights"), F.max("left").alias("left"), F.min("arrival").alias("arrival"))
+    )
+    grid = rooms.select("room_code", F.explode(F.sequence(lo, hi)).alias("as_of"))
+    in_room = Window.partitionBy("room_code").orderBy("as_of")  # a row for each day
+    so_far, ahead = in_room.rowsBetween(Window.unboundedPreceding, 0), in_room.rowsBetween(0, Window.unboundedFollowing)
+    metrics = grid.join(changed, ["room_code", "as_of"], "left").select(
+        "as_of",
+        "room_code",
+        _popularity(F.sum("nights").over(so_far), days).alias("popularity"),
+        F.datediff(F.min("arrival").over(ahead), "as_of").cast("int").alias("days_until_next_checkin"),
+        (F.pmod(F.max("left").over(so_far), F.lit(_PACK)) - _PACK // 2).cast("int").alias("stay_duration"),
+    )
+    order = F.struct((-F.col("popularity")).alias("p"), "days_until_next_checkin", (-F.col("stay_duration")).alias("s"), "room_code")
+    placed = rank_within(metrics.dropna().withColumn("report_order", order), "as_of", "report_order", out="place")
+    return placed.select("as_of", "place", "room_code", "popularity", "days_until_next_checkin", "stay_duration")
+
+
 # Check SQL (DuckDB) of the metrics and the report, as of 2025-07-15.
 ROOM_POPULARITY_SQL = """
 SELECT room_code, CAST(round(CAST(sum(check_out - check_in) AS DECIMAL(20,0)) / 180, 2) AS DOUBLE) AS popularity
@@ -192,3 +239,17 @@ SELECT r.*, pop.popularity, nxt.days_until_next_checkin, lst.stay_duration
 FROM rooms r LEFT JOIN pop USING (room_code) LEFT JOIN nxt USING (room_code) LEFT JOIN lst USING (room_code)
 ORDER BY popularity DESC NULLS LAST, days_until_next_checkin NULLS LAST, stay_duration DESC NULLS LAST, room_code
 """
+
+ROOM_REPORT_YEAR_SQL = """
+WITH s AS (SELECT DISTINCT * FROM reservations WHERE room_code IN (SELECT room_code FROM rooms)),
+d AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS as_of),
+m AS (
+  SELECT as_of, room_code,
+         CAST(round(CAST(sum(check_out - check_in) FILTER (check_in < as_of AND check_out < as_of) AS DECIMAL(20, 6)) / 180, 2) AS DOUBLE) AS popularity,
+         CAST(min(check_in - as_of) FILTER (check_in > as_of + 1) AS INTEGER) AS days_until_next_checkin,
+         CAST(max(struct_pack(o := check_out, n := check_out - check_in)) FILTER (check_out < as_of AND check_in IS NOT NULL) AS STRUCT(o DATE, n INTEGER)).n AS stay_duration
+  FROM d CROSS JOIN s GROUP BY as_of, room_code)
+SELECT as_of, CAST(row_number() OVER (PARTITION BY as_of ORDER BY popularity DESC, days_until_next_checkin, stay_duration DESC, room_code) AS INTEGER) AS place,
+       room_code, popularity, days_until_next_checkin, stay_duration
+FROM m WHERE popularity IS NOT NULL AND days_until_next_checkin IS NOT NULL AND stay_duration IS NOT NULL
+"""

@@ -218,6 +218,11 @@ def room_report_all_rooms_job(spark, base, as_of=AS_OF):
     return reports.room_report(rooms, res, as_of, how="left")
 
 
+def room_report_year_job(spark, base, year=REPORT_YEAR):
+    """The room report of every day of ``year``."""
+    return reports.room_reports_by_day(*_t(spark, base, "rooms", "reservations"), f"{year}-01-01", f"{year}-12-31")
+
+
 def guest_stays_job(spark, base):
     return occupancy.guest_stays(_t(spark, base, "reservations"))
 
