@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.graph import join_ids
-from innkeep.llm.spans import Kind, joined, row_key, with_spans
+from innkeep.llm.spans import Kind, joined, last_word, row_key, with_spans
 from innkeep.session import cut_lineage
 
 
@@ -52,14 +52,13 @@ _MARKS = ".,;:!?)\"'"
 
 def found_spans(docs: DataFrame) -> DataFrame:
     """One row for each text: ``doc_id``, its key, the base spans by kind and start, and the identifier-like words."""
-    found = with_spans(docs.select("doc_id", "text").withColumn("row", row_key()), KINDS)
+    found = with_spans(docs.select("doc_id", "text").withColumn("row", row_key()), KINDS, before=last_word)
     base = F.concat(*[F.transform(k, lambda s: F.struct(F.lit(i).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))) for i, k in enumerate(BASE)])
     bare = lambda s: F.rtrim(s["value"], F.lit(_MARKS))
-    last = lambda s: F.substring_index(F.rtrim(F.translate(s["before"], "\n\t\r", "   ")), " ", -1)
     words = F.transform(
         "id",
         lambda s: F.struct(
-            s["start"].alias("start"), (s["start"] + F.length(bare(s))).alias("end"), F.lower(bare(s)).alias("word"), F.lower(last(s)).alias("pattern")
+            s["start"].alias("start"), (s["start"] + F.length(bare(s))).alias("end"), F.lower(bare(s)).alias("word"), F.lower(s["before"]).alias("pattern")
         ),
     )
     return found.select("doc_id", "row", base.alias("base"), words.alias("words"))

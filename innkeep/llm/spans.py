@@ -45,12 +45,24 @@ def running_sums(numbers: Column) -> Column:
     )
 
 
-def with_spans(rows: DataFrame, kinds: list[Kind], column: str = "text") -> DataFrame:
+def tail(gap: Column) -> Column:
+    """The last 60 characters."""
+    return F.right(gap, F.lit(60))
+
+
+def last_word(gap: Column) -> Column:
+    """The last word, however long; the whole text is only read where its end doesn't hold that word's beginning."""
+    blanks = lambda t: F.rtrim(F.translate(t, "\n\t\r", "   "))
+    inside = F.contains(blanks(tail(gap)), F.lit(" "))
+    return F.substring_index(blanks(F.when(inside, tail(gap)).otherwise(gap)), " ", -1)
+
+
+def with_spans(rows: DataFrame, kinds: list[Kind], column: str = "text", before: Callable[[Column], Column] = tail) -> DataFrame:
     """``rows`` with a column for each kind: an array of ``(start, end, value, before)`` of its matches, in order.
 
     Matches are those found from left to right without overlap; ``start`` and
-    ``end`` count code points, and ``before`` is the end of the text between
-    the match and the one before it.  A null text has no matches.
+    ``end`` count code points, and ``before`` is what the argument of that name
+    takes from the text between the match and the one before it.  A null text has no matches.
     """
     passed = rows.columns
     found = rows
@@ -76,7 +88,7 @@ def with_spans(rows: DataFrame, kinds: list[Kind], column: str = "text") -> Data
                 (z[f"{k.name}_ends"] - F.length(z[f"{k.name}_values"])).alias("start"),
                 z[f"{k.name}_ends"].alias("end"),
                 z[f"{k.name}_values"].alias("value"),
-                F.right(z["gaps"], F.lit(60)).alias("before"),
+                before(z["gaps"]).alias("before"),
             ),
         )
         out[k.name] = F.filter(spans, lambda s: k.keep(s["value"])) if k.keep else spans
