@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators import availability, booking, demand, losses, occupancy, pricing, quality, reconcile, reports, revenue, search, stays, suggest
+from innkeep.operators import availability, booking, demand, losses, occupancy, pricing, quality, reconcile, rehouse, reports, revenue, search, stays, suggest
 from innkeep.operators.propensity import confirm_propensity
 from innkeep.operators.requests import clean_requests, requests_for_rooms, valid_requests
 from innkeep.plans import storage
@@ -231,6 +231,10 @@ def double_bookings_job(spark, base):
     return occupancy.double_bookings(_t(spark, base, "reservations"))
 
 
+def rehouse_double_bookings_job(spark, base):
+    return rehouse.rehouse_double_bookings(*_t(spark, base, "reservations", "rooms"))
+
+
 def same_day_turnovers_job(spark, base):
     return occupancy.same_day_turnovers(_t(spark, base, "reservations"))
 
