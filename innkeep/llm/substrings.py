@@ -152,7 +152,8 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 150) -> DataFrame:
     kind = "digest long, doc_id long, start long, size int"
     chunks = cut_lineage(docs.mapInArrow(_chunk, kind))
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    found = chunks.join(shared.drop("last"), "digest").select("digest", "doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "first_doc_id")
+    # Stored, so that the join shuffles both sides and can split a very common chunk over many tasks.
+    found = chunks.join(cut_lineage(shared.drop("last")), "digest").select("digest", "doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "first_doc_id")
     found = cut_lineage(found)
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
     begins = F.coalesce((F.lag("end").over(in_text) < F.col("start")).cast("int"), F.lit(1))
