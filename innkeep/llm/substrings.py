@@ -121,7 +121,7 @@ def edge_margins(docs: DataFrame, found: DataFrame, runs: DataFrame) -> DataFram
     edges = runs.select("doc_id", sides([F.col("first").alias("digest"), F.col("start").alias("at")], [F.col("last").alias("digest"), F.col("end").alias("at")]).alias("e"))
     edges = edges.select("doc_id", "e.*")
     spots = found.select("doc_id", "digest", sides([F.col("start").alias("at")], [F.col("end").alias("at")]).alias("e")).select("doc_id", "digest", "e.*")
-    spots = spots.join(edges.select("digest", "side").distinct(), ["digest", "side"])
+    spots = spots.join(cut_lineage(edges.select("digest", "side").distinct()), ["digest", "side"])  # stored, as the common chunks are
     spots = spots.join(edges.select("doc_id", "side", "at", F.lit(True).alias("edge")), ["doc_id", "side", "at"], "left")
     text = F.col("text").cast("binary")
     low = F.when(F.col("side") == 0, F.greatest(F.col("at") - MARGIN, F.lit(0))).otherwise(F.col("at")).cast("int")
