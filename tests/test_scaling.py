@@ -26,3 +26,15 @@ def test_a_stored_stage_leaves_no_shuffle_files(spark):
     stored = cut_lineage(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count())
     assert not shuffle_files(spark) - before
     assert stored.count() == 7
+
+
+def test_free_windows_need_no_stored_rounds(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    stages = lambda: set(os.listdir(root)) if os.path.isdir(root) else set()
+    day = dt.date(2025, 3, 1)
+    held = spark.createDataFrame([stay(i, "A", day + dt.timedelta(days=2 * i)) for i in range(50)], RESERVATIONS_SCHEMA)
+    asked = spark.createDataFrame([(1, "A", day, day), (2, "B", day, day), (3, "A", day, dt.date(9000, 1, 1))], "request_id long, room_code string, start_date date, end_date date")
+    before = stages()
+    found = {r.request_id: r.first_shift for r in availability.next_free_window(asked, held).collect()}
+    assert found == {1: 100, 2: 0, 3: 100}
+    assert stages() == before
