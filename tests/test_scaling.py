@@ -38,3 +38,11 @@ def test_free_windows_need_no_stored_rounds(spark):
     found = {r.request_id: r.first_shift for r in availability.next_free_window(asked, held).collect()}
     assert found == {1: 100, 2: 0, 3: 100}
     assert stages() == before
+
+
+def test_stays_meet_the_rules_without_a_shuffle(spark):
+    day = dt.date(2025, 3, 1)
+    stays = spark.createDataFrame([stay(1, "A", day), stay(1, "B", day), stay(2, "A", day, 3), stay(3, "B", day + dt.timedelta(days=9))], RESERVATIONS_SCHEMA)
+    judged = storage.stay_rule_failures(stays, cut_lineage(spark.createDataFrame(ROOMS, ROOMS_SCHEMA)))
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1  # that of the rooms
+    assert sorted((r.code, r.failed_rule) for r in judged.collect() if r.failed_rule) == [(1, "primary_key"), (1, "primary_key"), (2, "unique_check_in")]
