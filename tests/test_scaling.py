@@ -46,3 +46,22 @@ def test_stays_meet_the_rules_without_a_shuffle(spark):
     judged = storage.stay_rule_failures(stays, cut_lineage(spark.createDataFrame(ROOMS, ROOMS_SCHEMA)))
     assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1  # that of the rooms
     assert sorted((r.code, r.failed_rule) for r in judged.collect() if r.failed_rule) == [(1, "primary_key"), (1, "primary_key"), (2, "unique_check_in")]
+
+
+def test_an_export_is_checked_against_the_stays_it_can_meet(spark, tmp_path, monkeypatch):
+    months = [dt.date(2025, m, 10) for m in (1, 2, 3)]
+    rows = [stay(10 * m + i, "AB"[i % 2], day + dt.timedelta(days=i)) for m, day in enumerate(months) for i in range(8)]
+    rows += [stay(3, "A", months[1] + dt.timedelta(days=15)), stay(3, "A", months[2] + dt.timedelta(days=15))]
+    read, load = [], storage.load_export
+
+    def seen(judged, table, quarantine, stored):
+        read.append(stored.count())
+        return load(judged, table, quarantine, stored)
+
+    monkeypatch.setattr(storage, "load_export", seen)
+    load_all = lambda: storage.load_monthly_exports(spark.createDataFrame(rows, RESERVATIONS_SCHEMA), spark.createDataFrame(ROOMS, ROOMS_SCHEMA), target)
+    target = str(tmp_path)
+    assert load_all().count() == 24 and read == [0, 1, 1]
+    assert load_all().count() == 24
+    failed = spark.read.parquet(f"{target}/quarantine").select("code", "failed_rule").collect()
+    assert sorted(map(tuple, failed)) == [(3, "primary_key"), (3, "primary_key")]
