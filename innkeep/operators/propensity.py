@@ -29,6 +29,8 @@ from innkeep.operators.requests import clean_requests
 from innkeep.session import cut_lineage
 
 HOLD_OUT_MOD = 10
+# Most rows that one task keeps in memory while the trees are fitted, about 500 bytes each.
+TASK_ROWS = 250_000
 FEATURES = [
     "opt",
     "opt_valid",
@@ -77,6 +79,15 @@ def confirm_features(raw_requests: DataFrame, choices: DataFrame) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``rows`` in so many partitions that each holds about ``task_rows``; small tables stay as they are.
+
+    Stored rows are far smaller than in memory, so a file split may hold many millions.
+    """
+    parts = -(-rows.count() // task_rows)
+    return rows.repartition(parts, key) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def confirm_propensity(raw_requests: DataFrame, choices: DataFrame, seed: int = 7):
     """Return ``(scores, quality)``.
 
@@ -86,7 +97,7 @@ def confirm_propensity(raw_requests: DataFrame, choices: DataFrame, seed: int =
     """
     data = cut_lineage(confirm_features(raw_requests, choices))
     held = F.col("request_id") % HOLD_OUT_MOD == 0
-    train = data.where(F.col("label").isNotNull() & ~held)
+    train = spread(data.where(F.col("label").isNotNull() & ~held), "request_id")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),

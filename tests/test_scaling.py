@@ -65,3 +65,9 @@ def test_an_export_is_checked_against_the_stays_it_can_meet(spark, tmp_path, mon
     assert load_all().count() == 24
     failed = spark.read.parquet(f"{target}/quarantine").select("code", "failed_rule").collect()
     assert sorted(map(tuple, failed)) == [(3, "primary_key"), (3, "primary_key")]
+
+
+def test_fitting_spreads_many_rows_over_tasks(spark):
+    rows = spark.range(10_000).coalesce(1)
+    assert propensity.spread(rows, "id", 100).rdd.getNumPartitions() == 100
+    assert propensity.spread(rows, "id").rdd.getNumPartitions() == 1
