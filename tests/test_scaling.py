@@ -4,7 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from innkeep.operators import availability, propensity
+from innkeep.operators import availability, propensity, suggest
 from innkeep.plans import storage
 from innkeep.session import checkpoint_root, cut_lineage
 from innkeep.sources.tables import RESERVATIONS_SCHEMA, ROOMS_SCHEMA
@@ -71,3 +71,16 @@ def test_fitting_spreads_many_rows_over_tasks(spark):
     rows = spark.range(10_000).coalesce(1)
     assert propensity.spread(rows, "id", 100).rdd.getNumPartitions() == 100
     assert propensity.spread(rows, "id").rdd.getNumPartitions() == 1
+
+
+def test_offers_are_searched_once_for_the_same_dates(spark, monkeypatch):
+    day = dt.date(2025, 3, 1)
+    rooms = spark.createDataFrame([(f"R{i}", f"R{i}", 1, "King", 2, Decimal("90.00"), "plain") for i in range(9)], ROOMS_SCHEMA)
+    held = spark.createDataFrame([stay(1, "R0", day), stay(2, "R7", day)], RESERVATIONS_SCHEMA)
+    asked = spark.createDataFrame([(i, day, day, f"R{i}", "King") for i in range(9)], "request_id long, start_date date, end_date date, pref_room string, pref_bed string")
+    searched, search = [], suggest._round_offers
+    monkeypatch.setattr(suggest, "_round_offers", lambda todo, *rest: searched.append(todo.count()) or search(todo, *rest))
+    offers = suggest.suggest_rooms(asked, rooms, held).orderBy("request_id", "option_no").collect()
+    assert searched == [1]
+    assert [r.room_code for r in offers if r.request_id == 7] == ["R1", "R2", "R3", "R4", "R5"]
+    assert [r.room_code for r in offers if r.request_id == 8] == ["R8", "R1", "R2", "R3", "R4"]
