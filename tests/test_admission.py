@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from innkeep.functions.columns import blocks_around, day_blocks
+from innkeep.operators import booking
 from innkeep.operators.booking import admit_in_order
 from tests import sequential_impl as ref
 
@@ -54,6 +55,15 @@ def test_bookings_without_an_end_are_judged_like_others(spark):
         assert admit_in_order(spark.createDataFrame(rows, BOOKING), stays, mode).where("accepted").count() == n
 
 
+@pytest.mark.parametrize("mode, kinds", [("endpoint", 1), ("nights", 3)])
+def test_bookings_meet_one_row_a_room_whatever_its_stays(spark, mode, kinds):
+    held = [("A", DAY + days(i % 20), DAY + days(i % 20 + 1 + i % 3)) for i in range(900)]
+    taken = booking._taken(spark.createDataFrame(held, STAY), mode).collect()
+    assert len(taken) == 1
+    per_kind = [sum(len(span["ranges"]) for span in listed) for listed in taken[0][1:]]
+    assert max(per_kind) <= 23 and len([n for n in per_kind if n]) == kinds
+
+
 def test_unknown_rules_are_refused(spark):
     with pytest.raises(ValueError):
         admit_in_order(spark.createDataFrame([], BOOKING), spark.createDataFrame([], STAY), "weeks")
