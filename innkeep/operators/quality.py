@@ -15,6 +15,7 @@ Declared rules:
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from innkeep.sources.tables import RESERVATION_COLUMNS, ROOM_COLUMNS
 # Declared widths of the text columns, in characters.
 ROOM_TEXT_WIDTHS = {"room_code": 5, "room_name": 30, "bed_type": 8, "decor": 20}
 STAY_TEXT_WIDTHS = {"room_code": 5, "last_name": 15, "first_name": 15}
+# Rows whose keys one task counts in memory.
+ROWS_PER_TASK = 500_000
 # Largest magnitude a decimal(6,2) column holds.
 AMOUNT_LIMIT = "9999.99"
 ROOM_AMOUNTS = ["base_price"]
@@ -64,15 +67,23 @@ def domain_violations(df: DataFrame, table_name: str, widths: dict[str, int], am
     return _unpivot_counts(counts, labels, ["table_name", "column_name", "rule"])
 
 
+def _shared(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` and ``n_rows`` for each of their values, without nulls, that two or more rows share.
+
+    Most values are unique, so a task's memory follows the rows it gets. A large
+    table is therefore dealt over as many tasks as its size asks for, whatever the
+    session's number of partitions. Repeats of a value add nothing to that memory.
+    """
+    rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])).select(*columns)
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)  # stored tables know their number of rows
+    if tasks > 1:
+        rows = rows.repartition(tasks, *columns)
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+
+
 def key_violations(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """``(table_name, key_value, n_rows)`` for each key value held by two or more rows."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") >= 2)
-        .select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "n_rows")
-    )
+    return _shared(df, [key]).select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "n_rows")
 
 
 def unique_violations(df: DataFrame, table_name: str, rule: str, columns: list[str]) -> DataFrame:
@@ -81,21 +92,11 @@ def unique_violations(df: DataFrame, table_name: str, rule: str, columns: list[s
     Rows with a null in any of the columns take no part.  A date in the value
     is written ``yyyy-MM-dd`` and the parts are joined with ``|``.
     """
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
     parts = [
         F.date_format(c, "yyyy-MM-dd") if dict(df.dtypes)[c] == "date" else F.col(c).cast("string") for c in columns
     ]
-    return (
-        df.where(complete)
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") >= 2)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.concat_ws("|", *parts).alias("key_value"),
-            "n_rows",
-        )
+    return _shared(df, columns).select(
+        F.lit(table_name).alias("table_name"), F.lit(rule).alias("rule"), F.concat_ws("|", *parts).alias("key_value"), "n_rows"
     )
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from innkeep.operators import availability, propensity, suggest
+from innkeep.operators import availability, propensity, quality, suggest
 from innkeep.plans import storage
 from innkeep.session import checkpoint_root, cut_lineage
 from innkeep.sources.tables import RESERVATIONS_SCHEMA, ROOMS_SCHEMA
@@ -84,3 +84,14 @@ def test_offers_are_searched_once_for_the_same_dates(spark, monkeypatch):
     assert searched == [1]
     assert [r.room_code for r in offers if r.request_id == 7] == ["R1", "R2", "R3", "R4", "R5"]
     assert [r.room_code for r in offers if r.request_id == 8] == ["R8", "R1", "R2", "R3", "R4"]
+
+
+def test_keys_are_counted_by_as_many_tasks_as_the_table_needs(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    day = dt.date(2025, 3, 1)
+    rows = [stay(i, "AB"[i % 2], day + dt.timedelta(days=i)) for i in range(990)] + [stay(5, "B", day + dt.timedelta(days=5), 3)] * 10
+    stays = cut_lineage(spark.createDataFrame(rows, RESERVATIONS_SCHEMA))
+    found = quality.unique_violations(stays, "reservations", "unique_check_in", ["room_code", "check_in"])
+    assert found.rdd.getNumPartitions() == 100
+    assert [tuple(r) for r in found.collect()] == [("reservations", "unique_check_in", "B|2025-03-06", 11)]
+    assert [tuple(r) for r in quality.key_violations(stays, "reservations", "code").collect()] == [("reservations", "5", 11)]
