@@ -26,7 +26,7 @@ from innkeep.sources.tables import RESERVATION_COLUMNS, ROOM_COLUMNS
 # Declared widths of the text columns, in characters.
 ROOM_TEXT_WIDTHS = {"room_code": 5, "room_name": 30, "bed_type": 8, "decor": 20}
 STAY_TEXT_WIDTHS = {"room_code": 5, "last_name": 15, "first_name": 15}
-# Rows whose keys one task counts in memory.
+# Rows whose keys one task holds in memory.
 ROWS_PER_TASK = 500_000
 # Largest magnitude a decimal(6,2) column holds.
 AMOUNT_LIMIT = "9999.99"

@@ -95,3 +95,12 @@ def test_keys_are_counted_by_as_many_tasks_as_the_table_needs(spark, monkeypatch
     assert found.rdd.getNumPartitions() == 100
     assert [tuple(r) for r in found.collect()] == [("reservations", "unique_check_in", "B|2025-03-06", 11)]
     assert [tuple(r) for r in quality.key_violations(stays, "reservations", "code").collect()] == [("reservations", "5", 11)]
+
+
+def test_seed_rows_are_matched_by_as_many_tasks_as_the_tables_need(spark, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10)
+    day = dt.date(2017, 3, 1)
+    old = cut_lineage(spark.createDataFrame([stay(i, "A", day + dt.timedelta(days=i)) for i in range(200)] * 2, RESERVATIONS_SCHEMA))
+    fresh = storage.seed_reservations(old, old.where("code < 190"))
+    assert fresh.rdd.getNumPartitions() == 78
+    assert sorted(r.code for r in fresh.collect()) == list(range(190, 200))
