@@ -183,8 +183,9 @@ def stream_book_choices(spark: SparkSession, base: str, target: str | None = Non
             if storage.holds_table(spark, f"{out}/decisions"):
                 done = spark.read.parquet(f"{out}/decisions").where(F.col("batch_id") < batch_id).select("request_id")
                 kept = kept.join(done, "request_id", "left_anti")
-            valid = requests.where(F.col("reject_reason").isNull()).join(kept.select("request_id"), "request_id", "left_semi")
-            chosen = booking.choose_offers(suggest.suggest_from_stock(valid, have), kept)
+            kept = cut_lineage(kept)  # read twice
+            valid = requests.where(F.col("reject_reason").isNull()).join(kept, "request_id")
+            chosen = booking.choose_offers(suggest.suggest_from_stock(valid, have, only="option_no"), kept)
             return booking.book(chosen, requests, spark.read.parquet(table), lambda after, n: storage.reserve_codes(spark, f"{out}/codes", after, n))
 
         with stages_removed(spark):

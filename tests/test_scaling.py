@@ -5,9 +5,10 @@ import os
 from decimal import Decimal
 
 from innkeep.operators import availability, propensity, quality, suggest
+from innkeep.operators.requests import type_requests
 from innkeep.plans import storage
 from innkeep.session import checkpoint_root, cut_lineage
-from innkeep.sources.tables import RESERVATIONS_SCHEMA, ROOMS_SCHEMA
+from innkeep.sources.tables import BOOKING_REQUESTS_SCHEMA, RESERVATIONS_SCHEMA, ROOMS_SCHEMA
 
 ROOMS = [(c, c, 1, "King", 2, Decimal("90.00"), "plain") for c in "AB"]
 
@@ -104,3 +105,30 @@ def test_seed_rows_are_matched_by_as_many_tasks_as_the_tables_need(spark, monkey
     fresh = storage.seed_reservations(old, old.where("code < 190"))
     assert fresh.rdd.getNumPartitions() == 78
     assert sorted(r.code for r in fresh.collect()) == list(range(190, 200))
+
+
+def test_a_filter_on_typed_requests_parses_each_date_a_few_times(spark):
+    raw = spark.createDataFrame([], BOOKING_REQUESTS_SCHEMA)
+    plan = type_requests(raw).where("reject_reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert 4 <= plan.count("RLIKE") <= 16
+
+
+def test_stays_are_read_as_one_number_for_64_days(spark):
+    day = dt.date(1969, 11, 3)
+    rows = [stay(i, "AB"[i % 2], day + dt.timedelta(days=i * 7 % 300), i % 5) for i in range(80)] + [stay(99, "A", day + dt.timedelta(days=400), 200)]
+    stays = spark.createDataFrame(rows, RESERVATIONS_SCHEMA)
+    for mode in availability.MODES:
+        spans = availability.stay_block_spans(stays, mode).collect()
+        assert len(spans) == len({(r.room_code, r.first) for r in spans}) <= 18
+        found = {(r.room_code, dt.date(1970, 1, 1) + dt.timedelta(days=r.first + i)) for r in spans for i in range(64) if r.days >> i & 1}
+        assert found == set(map(tuple, availability.stay_block_days(stays, mode).collect()))
+
+
+def test_one_offer_can_be_had_without_the_others(spark):
+    day = dt.date(2025, 3, 1)
+    rooms = spark.createDataFrame(ROOMS, ROOMS_SCHEMA)
+    held = spark.createDataFrame([stay(1, "A", day)], RESERVATIONS_SCHEMA)
+    asked = spark.createDataFrame([(i, day, day, "B", "King", i) for i in range(1, 6)], "request_id long, start_date date, end_date date, pref_room string, pref_bed string, option_no int")
+    every = suggest.suggest_rooms(asked, rooms, held).where("option_no = request_id")
+    assert sorted(suggest.suggest_rooms(asked, rooms, held, only="option_no").collect()) == sorted(every.collect())
+    assert every.count() == 5
