@@ -67,3 +67,13 @@ def test_bookings_meet_one_row_a_room_whatever_its_stays(spark, mode, kinds):
 def test_unknown_rules_are_refused(spark):
     with pytest.raises(ValueError):
         admit_in_order(spark.createDataFrame([], BOOKING), spark.createDataFrame([], STAY), "weeks")
+
+
+@pytest.mark.parametrize("mode", ["endpoint", "nights"])
+def test_only_the_earliest_booking_of_the_same_dates_is_judged_in_order(spark, monkeypatch, mode):
+    rows = [(i, "A", DAY, DAY + days(2)) for i in range(30)] + [(i, None, DAY, DAY) for i in (30, 31)] + [(i, "B", DAY, DAY - days(1)) for i in (32, 33)]
+    judged, keys = [], booking._keys
+    monkeypatch.setattr(booking, "_keys", lambda left, *rest: judged.append(left.count()) or keys(left, *rest))
+    got = {r.request_id for r in admit_in_order(spark.createDataFrame(rows, BOOKING), spark.createDataFrame([], STAY), mode).where("accepted").collect()}
+    assert judged == [5, 5]
+    assert got == ({0, 30, 31, 32, 33} if mode == "endpoint" else {0, 30, 31, 32})
